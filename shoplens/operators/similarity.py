@@ -69,22 +69,26 @@ def support_threshold(n_interactions: int, support: float) -> int:
     return int(math.floor(float(support) * float(n_interactions)))
 
 
-def filter_by_support(interactions: DataFrame, support: float = 0.07,
-                      split_products: int = 2000, n_interactions: int | None = None) -> DataFrame:
-    """Pairs whose n_users exceeds ``floor(support * N)``: ``product_a, product_b, n_users, threshold``.
+def pairs_above(interactions: DataFrame, threshold: int, split_products: int = 2000) -> DataFrame:
+    """Pairs with more than ``threshold`` common users: ``product_a, product_b, n_users, threshold``.
 
     A pair never has more common users than either product has users, so
     products at or below the threshold are dropped before pairs are built.
     """
-    n = interactions.count() if n_interactions is None else n_interactions
-    threshold = support_threshold(n, support)
     v = interactions.select("user_id", "product_id")
     if threshold > 0:
-        popular = product_user_counts(v).where(F.col("n_users") > F.lit(threshold)).select("product_id")
+        popular = product_user_counts(v).where(F.col("n_users") > F.lit(int(threshold))).select("product_id")
         v = v.join(popular, "product_id", "left_semi")
     counts = cooccurrence_counts(product_pairs(v, split_products))
-    return (counts.where(F.col("n_users") > F.lit(threshold))
-            .withColumn("threshold", F.lit(threshold).cast("bigint")))
+    return (counts.where(F.col("n_users") > F.lit(int(threshold)))
+            .withColumn("threshold", F.lit(int(threshold)).cast("bigint")))
+
+
+def filter_by_support(interactions: DataFrame, support: float = 0.07,
+                      split_products: int = 2000, n_interactions: int | None = None) -> DataFrame:
+    """Pairs whose n_users exceeds ``floor(support * N)``, N the number of interactions."""
+    n = interactions.count() if n_interactions is None else n_interactions
+    return pairs_above(interactions, support_threshold(n, support), split_products)
 
 
 def mirror_pairs(passing: DataFrame) -> DataFrame:

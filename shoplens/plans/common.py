@@ -44,12 +44,12 @@ PAIR_COUNTS_SQL = """pc AS (
 )"""
 
 
-def similar_sql(support: float, n: int) -> str:
-    """Top ``n`` neighbours per product over relation v, support ``support``."""
+def similar_ctes(support: float, n: int) -> str:
+    """CTEs ending in ``top(product_id, rank, similar_id, n_users)`` over relation v."""
     return f"""th AS (
     SELECT CAST(floor(CAST({float(support)!r} AS DOUBLE) * CAST(count(*) AS DOUBLE)) AS BIGINT) AS t FROM v
 ), {PAIR_COUNTS_SQL}, passing AS (
-    SELECT product_a, product_b, n_users FROM pc, th WHERE n_users > th.t
+    SELECT product_a, product_b, n_users, th.t AS threshold FROM pc, th WHERE n_users > th.t
 ), mirrored AS (
     SELECT product_a AS product_id, product_b AS similar_id, n_users FROM passing
     UNION ALL
@@ -58,5 +58,11 @@ def similar_sql(support: float, n: int) -> str:
     SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY n_users DESC, similar_id) AS INTEGER) AS rank,
            similar_id, n_users
     FROM mirrored
-)
-SELECT product_id, rank, similar_id, n_users FROM ranked WHERE rank <= {int(n)}"""
+), top AS (
+    SELECT product_id, rank, similar_id, n_users FROM ranked WHERE rank <= {int(n)}
+)"""
+
+
+def similar_sql(v_sql: str, support: float, n: int) -> str:
+    """Top ``n`` neighbours per product, given the CTE text defining v."""
+    return f"WITH {v_sql}, {similar_ctes(support, n)} SELECT * FROM top"
