@@ -54,12 +54,12 @@ def similar_ctes(support: float, n: int) -> str:
     SELECT product_a AS product_id, product_b AS similar_id, n_users FROM passing
     UNION ALL
     SELECT product_b, product_a, n_users FROM passing
-), ranked AS (
+), nranked AS (
     SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY n_users DESC, similar_id) AS INTEGER) AS rank,
            similar_id, n_users
     FROM mirrored
 ), top AS (
-    SELECT product_id, rank, similar_id, n_users FROM ranked WHERE rank <= {int(n)}
+    SELECT product_id, rank, similar_id, n_users FROM nranked WHERE rank <= {int(n)}
 )"""
 
 

@@ -31,10 +31,11 @@ def ingest_tracking_lines(store: EventStore, lines: DataFrame, batch_id: int | N
     only after its rows are stored.  A re-run of the same batch id rewrites the
     same partitions.
     """
-    done = store.loaded_files().select("drop_name").distinct()
+    batch = store.next_batch_id() if batch_id is None else int(batch_id)
+    # files taken in by earlier batches are skipped; a retried batch sees its own again
+    done = store.loaded_files().where(F.col("batch_id") < F.lit(batch)).select("drop_name").distinct()
     new = lines.join(done, "drop_name", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        batch = store.next_batch_id() if batch_id is None else int(batch_id)
         rows = (event_rows(new)
                 .select("event_type", "event_key", "user_id", "product_id", "c_id",
                         F.lit(0).cast("bigint").alias("version_rank"),
