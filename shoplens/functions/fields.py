@@ -35,6 +35,15 @@ def split_fields(line) -> Column:
     return F.split(col_of(line), ",", -1)
 
 
+def with_fields(df, line="line", name: str = "_f"):
+    """Add the split fields of ``line`` as column ``name``, computed once per row.
+
+    The split goes through a one-element generator, so later filters on the
+    fields read the column instead of repeating the split in every condition.
+    """
+    return df.select("*", F.inline(F.array(F.struct(split_fields(line).alias(name)))))
+
+
 def field(fields: Column, position: int) -> Column:
     """Field at a 1-based position, null when the record is shorter."""
     return F.try_element_at(fields, F.lit(position))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.fields import (MARKER_OF, MIN_FIELDS, PRODUCT_FIELD, USER_FIELD, field,
-                                       parse_user, product_ok, split_fields)
+                                       parse_user, product_ok, with_fields)
 
 INTERACTION_COLUMNS = ["user_id", "product_id"]
 
@@ -18,8 +18,8 @@ INTERACTION_COLUMNS = ["user_id", "product_id"]
 def interactions_from_lines(lines: DataFrame, event_type: str = "view") -> DataFrame:
     """Typed (user, product) rows of the raw lines routed to ``event_type``, repeats kept."""
     f = F.col("_f")
-    return (lines.where(F.col("line").contains(MARKER_OF[event_type]))
-            .select(split_fields("line").alias("_f"))
+    marked = lines.where(F.col("line").contains(MARKER_OF[event_type])).select("line")
+    return (with_fields(marked)
             .where(F.size(f) >= MIN_FIELDS)
             .select(parse_user(field(f, USER_FIELD)).alias("user_id"),
                     field(f, PRODUCT_FIELD).alias("product_id"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.fields import (C_FIELD, KEY_FIELD, MIN_FIELDS, PRODUCT_FIELD, USER_FIELD,
                                        event_key, field, has_marker, is_routed, n_fields,
-                                       product_ok, routed_types, split_fields, user_digits_ok)
+                                       product_ok, routed_types, user_digits_ok, with_fields)
 
 
 def route_events(lines: DataFrame) -> DataFrame:
@@ -24,8 +24,7 @@ def route_events(lines: DataFrame) -> DataFrame:
 
 def _routed_long_lines(lines: DataFrame) -> DataFrame:
     """Routed lines with at least 15 fields, one row per line and event type."""
-    return (lines.where(is_routed("line"))
-            .withColumn("_f", split_fields("line"))
+    return (with_fields(lines.where(is_routed("line")))
             .where(F.size("_f") >= MIN_FIELDS)
             .withColumn("event_type", F.explode(routed_types("line"))))
 
@@ -97,8 +96,7 @@ def tracking_rejects(lines: DataFrame) -> DataFrame:
     reason = (F.when(F.size(f) < MIN_FIELDS, F.lit("short_line"))
               .when(view & ~user_digits_ok(field(f, USER_FIELD)), F.lit("bad_user"))
               .when(view & ~product_ok(field(f, PRODUCT_FIELD)), F.lit("no_product")))
-    return (lines.where(is_routed("line"))
-            .withColumn("_f", split_fields("line"))
+    return (with_fields(lines.where(is_routed("line")))
             .select(F.lit("tracking").alias("source"), F.col("drop_name").alias("origin"),
                     F.col("line").alias("record"), reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
