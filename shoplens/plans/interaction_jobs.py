@@ -142,6 +142,14 @@ def publish_tables(history: DataFrame, lists: DataFrame) -> DataFrame:
         SELECT 'cooccurences', count(*) FROM cooccurences""")
 
 
+def release_tables(spark: SparkSession) -> None:
+    """Drop the two lookup tables published by ``publish_tables`` and free their cache."""
+    for name in ("userbyproductcount", "cooccurences"):
+        if spark.catalog.tableExists(name):
+            spark.table(name).unpersist()
+            spark.catalog.dropTempView(name)
+
+
 def run_publish_tables(spark: SparkSession, tables_dir: str, n: int = 3, support: float = 0.07) -> DataFrame:
     v = view_interactions(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     return publish_tables(user_product_counts(v), neighbour_lists(similar_products(v, n, support)))

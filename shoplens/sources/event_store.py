@@ -132,6 +132,23 @@ class EventStore:
                 .agg(F.max(version).alias("_v"))
                 .select("event_type", "event_key", "_v.user_id", "_v.product_id", "_v.c_id"))
 
+    def compact(self, event_type: str) -> int:
+        """Fold one table's live batches into a single new batch; returns its id.
+
+        The resolved rows are written as the next batch with their versions, then
+        a truncation record at that batch makes older batches stop counting, so
+        reads scan one batch again.  Nothing is deleted.
+        """
+        batch = self.next_batch_id()
+        version = F.struct(*[F.col(c) for c in VERSION_COLUMNS], "user_id", "product_id", "c_id")
+        resolved = (self.batches(event_type).groupBy("event_type", "event_key")
+                    .agg(F.max(version).alias("_v"))
+                    .select("event_type", "event_key", "_v.*")
+                    .withColumn("batch_id", F.lit(batch).cast("bigint")))
+        self.write_events(resolved)
+        self.truncate(event_type, batch)
+        return batch
+
     def read_events(self, event_type: str = "view") -> DataFrame:
         """One stored table without the type column: ``event_key, user_id, product_id, c_id``."""
         return self.current(event_type).select(*EVENT_COLUMNS)

@@ -72,6 +72,26 @@ def test_batch_ingest_store_and_replay(spark, raw_lines):
     assert store.quarantine().count() == 1
 
 
+def test_compaction_keeps_the_tables(spark, raw_lines):
+    store = EventStore(spark, new_work_dir(spark, "golden-compact"))
+    ingest_tracking_lines(store, raw_lines)
+    before = sorted(tuple(r) for r in store.current().collect())
+    batch = store.compact("view")
+    assert sorted(tuple(r) for r in store.current().collect()) == before
+    assert {r.batch_id for r in store.batches("view").select("batch_id").distinct().collect()} == {batch}
+
+
+def test_published_tables(spark):
+    from shoplens.plans.interaction_jobs import publish_tables, release_tables
+    history = spark.createDataFrame([(1, 2), (2, 1)], "user_id bigint, n_products bigint")
+    lists = spark.createDataFrame([("A", ["B"])], "product_id string, sims array<string>")
+    got = {r.table_name: r.n_rows for r in publish_tables(history, lists).collect()}
+    assert got == {"userbyproductcount": 2, "cooccurences": 1}
+    assert spark.sql("SELECT pdtCount FROM userbyproductcount WHERE usr = 1").first()[0] == 2
+    release_tables(spark)
+    assert not spark.catalog.tableExists("cooccurences")
+
+
 def test_latest_file_wins(spark):
     # made-up lines: one key delivered twice with another c code in a later file
     line_a = "ProductDetailPageViewEvent,x,9,x,1,x,x,x,A,x,x,x,x,x,c1"
