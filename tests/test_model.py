@@ -118,3 +118,35 @@ def test_bundle_round_trip(spark, planted_bundle):
     loaded = FactorBundle.load(spark, path)
     assert sorted(tuple(r) for r in loaded.user_dictionary.collect()) == sorted(tuple(r) for r in b.user_dictionary.collect())
     assert loaded.factors().count() == b.factors().count() == 30
+
+
+def test_requests_see_one_complete_run(spark, planted_bundle):
+    import datetime as dt
+    from shoplens.plans.rebuild import RunCatalog
+    from shoplens.plans.serving_jobs import answer_from_runs
+
+    v, _ = planted_bundle
+    runs_root = new_work_dir(spark, "serving-runs")
+    settings = Settings(als_rank=2, cooccurrence_support=0.0, min_support=0.5)
+    t1, t2 = dt.datetime(2026, 10, 1), dt.datetime(2026, 11, 1)
+    rebuild(v.where(F.col("user_id") < 1100), runs_root, settings, data_as_of=t1)
+    first = RunCatalog(spark, runs_root).latest_dir()
+    rebuild(v, runs_root, settings, data_as_of=t2)
+    second = RunCatalog(spark, runs_root).latest_dir()
+    assert first != second
+    rec = spark.createDataFrame(
+        [(1, dt.datetime(2026, 9, 1), 1000, 2, None), (2, dt.datetime(2026, 10, 5), 1101, 2, None),
+         (3, dt.datetime(2026, 11, 5), 1101, 2, None)],
+        "request_id bigint, asked_at timestamp_ntz, user_id bigint, n int, current_items array<string>")
+    sim = spark.createDataFrame([(4, dt.datetime(2026, 10, 5), "G0P1"), (5, dt.datetime(2026, 11, 5), "G1P1")],
+                                "request_id bigint, asked_at timestamp_ntz, product_id string")
+    out = {r.request_id: r for r in answer_from_runs([(first, t1), (second, t2)], rec, sim).collect()}
+    assert sorted(out) == [1, 2, 3, 4, 5]
+    name = lambda d: d.rstrip("/").rsplit("/", 1)[-1]
+    assert out[1].run_id is None and out[1].products == []
+    assert out[2].run_id == name(first) and out[2].products == []          # user 1101 not in the first run
+    assert out[3].run_id == name(second) and len(out[3].products) == 2
+    direct = SavedRun.load(spark, second).recommend(rec.where("request_id = 3")).orderBy("rank").collect()
+    assert out[3].products == [r.product_id for r in direct]
+    assert out[4].run_id == name(first) and out[5].run_id == name(second)
+    assert len(out[5].products) > 0
