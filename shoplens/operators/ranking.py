@@ -166,14 +166,32 @@ def recommend_all(model: ALSModel, history: DataFrame, interactions: DataFrame,
 
 
 def recommend_for_requests(model: ALSModel, requests: DataFrame, history: DataFrame,
-                           user_dictionary: DataFrame, product_dictionary: DataFrame) -> DataFrame:
-    """Answer ``request_id, user_id, n, current_items`` rows from a factor model."""
+                           user_dictionary: DataFrame, product_dictionary: DataFrame,
+                           rule: str = "skip_top", interactions: DataFrame | None = None) -> DataFrame:
+    """Answer ``request_id, user_id, n, current_items`` rows from a factor model.
+
+    ``skip_top`` drops the first h positions; ``exclude_seen`` instead removes
+    the user's own viewed products (``interactions``), then the current items.
+    """
+    if rule not in HISTORY_RULES:
+        raise ValueError(f"unknown history rule {rule!r}; use one of {HISTORY_RULES}")
     known = (requests.where(F.col("user_id").isNotNull() & F.col("n").isNotNull() & (F.col("n") >= 1))
              .join(history, "user_id"))
     wanted = known.select("user_id", (F.col("n_products") + F.col("n")
                                       + F.coalesce(F.size("current_items"), F.lit(0))).alias("k"))
     ranking = model_rankings(model, wanted, user_dictionary, product_dictionary)
-    return _answer(known, ranking, F.col("n_products").cast("long"))
+    if rule == "skip_top":
+        return _answer(known, ranking, F.col("n_products").cast("long"))
+    if interactions is None:
+        raise ValueError("the exclude_seen rule needs the interactions")
+    unseen = ranking.join(interactions.select("user_id", "product_id"), ["user_id", "product_id"], "left_anti")
+    n_current = F.coalesce(F.size("current_items"), F.lit(0)).cast("long")
+    candidates = known.select("request_id", "user_id", "n", "current_items", "n_products", n_current.alias("_c"))
+    matched = candidates.join(unseen, "user_id").where(
+        F.col("position") <= F.col("n_products") + F.col("n").cast("long") + F.col("_c"))
+    kept = matched.join(_current_items(known), ["request_id", "product_id"], "left_anti")
+    return _first_n(kept, "request_id", F.col("n")).select(
+        "request_id", "rank", "product_id", F.col("score").cast("double").alias("score"))
 
 
 # --- fixed factor vectors ---------------------------------------------------

@@ -45,6 +45,16 @@ def run_recommend_for_requests(spark: SparkSession, tables_dir: str, settings: S
     return R.recommend_for_requests(b.model, requests, b.history, b.user_dictionary, b.product_dictionary)
 
 
+def run_recommend_for_requests_exclude_seen(spark: SparkSession, tables_dir: str,
+                                            settings: Settings = DEFAULTS) -> DataFrame:
+    """Requests answered among products the user has not viewed, minus current items."""
+    v = _v(spark, tables_dir)
+    b = train_bundle(v, settings)
+    requests = read_table(spark, tables_dir, "rec_requests")
+    return R.recommend_for_requests(b.model, requests, b.history, b.user_dictionary, b.product_dictionary,
+                                    rule="exclude_seen", interactions=v)
+
+
 # --- fixed factor models ------------------------------------------------------
 
 def embedding_factors(embeddings: DataFrame, dims: int = 64) -> DataFrame:

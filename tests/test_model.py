@@ -150,3 +150,20 @@ def test_requests_see_one_complete_run(spark, planted_bundle):
     assert out[3].products == [r.product_id for r in direct]
     assert out[4].run_id == name(first) and out[5].run_id == name(second)
     assert len(out[5].products) > 0
+
+
+def test_requests_under_exclude_seen(spark, planted_bundle):
+    v, b = planted_bundle
+    requests = spark.createDataFrame(
+        [(1, 1000, 1, None), (2, 1101, 2, ["G1P1"]), (3, 1102, 3, None), (4, 7, 2, None)],
+        "request_id bigint, user_id bigint, n int, current_items array<string>")
+    got = R.recommend_for_requests(b.model, requests, b.history, b.user_dictionary, b.product_dictionary,
+                                   rule="exclude_seen", interactions=v)
+    rows = {}
+    for r in got.orderBy("request_id", "rank").collect():
+        rows.setdefault(r.request_id, []).append(r.product_id)
+    seen = {(r.user_id, r.product_id) for r in v.collect()}
+    assert rows[1] == ["G0P0"]                      # the withheld product, never a seen one
+    assert rows[2][0] != "G1P1" and all((1101, p) not in seen for p in rows[2])
+    assert rows[3][0] == "G1P2" and len(rows[3]) == 3
+    assert 4 not in rows
