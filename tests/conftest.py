@@ -47,3 +47,10 @@ def sf0001():
 @pytest.fixture(scope="session")
 def odd():
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def five_users_big(spark):
+    """One user with ten products among small ones, for the split pair join."""
+    rows = [(1, f"P{i}") for i in range(10)] + [(2, "P1"), (2, "P2"), (3, "P3")]
+    return spark.createDataFrame(rows, "user_id bigint, product_id string")
