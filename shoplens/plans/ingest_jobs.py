@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplens.operators.interactions import distinct_interactions, project_interactions
 from shoplens.operators.routing import (drop_ingest_summary, event_key_counts, extract_event_fields,
