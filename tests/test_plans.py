@@ -17,6 +17,7 @@ def plan_text(df) -> str:
 
 
 def test_scan_reads_one_column_with_the_marker_pushed(spark, sf001):
+    spark.catalog.clearCache()   # earlier jobs may have cached these interactions
     text = plan_text(view_interactions(spark, sf001))
     assert "StringContains(line,ProductDetailPageViewEvent)" in text
     assert "ReadSchema: struct<line:string>" in text
@@ -25,6 +26,7 @@ def test_scan_reads_one_column_with_the_marker_pushed(spark, sf001):
 
 
 def test_top_neighbours_limit_before_the_shuffle(spark, sf001):
+    spark.catalog.clearCache()
     v = view_interactions(spark, sf001)
     text = plan_text(S.similar_products(v, 3, 0.002))
     assert text.count("WindowGroupLimit") >= 2
