@@ -134,6 +134,22 @@ def predict_language(documents: DataFrame, prototypes: dict[str, np.ndarray]) ->
     return documents.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
+def keep_languages(documents: DataFrame, prototypes: dict[str, np.ndarray], least_score: float = 0.05) -> DataFrame:
+    """Keep the rows whose text is in one of the known languages.
+
+    Texts without letters go, and those that no prototype resembles more than chance would.
+    """
+    table = np.stack([*prototypes.values()]) if prototypes else np.zeros((1, DIMENSIONS), np.float32)
+
+    def keep(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, BLOCK):
+                part = batch.slice(at, BLOCK)
+                yield part.filter(pa.array((profiles(part.column("text").to_pylist()) @ table.T).max(axis=1) >= least_score))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def held_out(doc_id="doc_id"):
     """Whether a document is kept out of training: a quarter of them, by the CRC-32 of the id's text."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS == HELD_OUT_FOLD

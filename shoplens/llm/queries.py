@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, html_text, language_id, token_counts, token_files, vector_search
+from shoplens.llm import (decontamination, html_text, language_id, license_scan, ngram_join, source_mix, token_counts,
+                          token_files, vector_search)
 from shoplens.session import new_work_dir
 from shoplens.sources.tables import read_table
 
@@ -51,3 +52,18 @@ def run_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which words of every document stand in a 10-word window of a benchmark item, and in which items."""
     return decontamination.find_contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, by 85% of shared 4-word shingles."""
+    return ngram_join.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents with every source replicated to an equal share of the corpus, in random order."""
+    return source_mix.mix_sources(read_table(spark, tables_dir, "documents"))
+
+
+def run_license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence texts and notices found in every document."""
+    return license_scan.scan_licenses(read_table(spark, tables_dir, "documents"))
