@@ -13,7 +13,7 @@ transpose counts the n-grams that two documents share.  Only part of it is neede
 
 A frequent n-gram (``FREQUENT`` classes or more) isn't multiplied, since that would list all
 pairs of a large group of near copies.  Its classes are compared with a few pivots; a column
-is finished once its classes are in one component, and else goes on with twice the pivots,
+is finished once its classes are in one component, and else goes on with more pivots,
 each of which is then done with.  So a group costs about one comparison per class, and yet
 no link is lost.
 
@@ -40,6 +40,7 @@ from shoplens.llm.components import connected_components, stored
 FREQUENT = 8                  # classes from which an n-gram's pairs aren't all listed
 FREQUENT_KEPT = 1_000_000     # most frequent n-grams that are sent to every task
 BROADCAST_ROWS = 200_000
+MORE_PIVOTS = 16              # factor from one round of pivots to the next
 FLUSH = 1 << 21               # n-grams gathered by a task before they are dealt out
 POSTING = np.dtype([("ngram", "<u8"), ("class", "<i8"), ("n", "<i4"), ("rank", "<i4")])
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -273,29 +274,29 @@ def near_duplicates(documents: DataFrame, size: int = 4, percent: int = 85) -> D
     summaries = stored(documents.select("doc_id", "text").mapInArrow(summarise, "doc_id long, n_shingles long, class long"), "ngram-classes")
     classes = summaries.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("least_id"))
     posted = post_ngrams(documents, size, percent, n_blocks)
-    links = stored(similar_pairs(documents, classes, multiply_blocks(posted, percent), size, percent), "similar-pairs")
-    roots = connected_components(links)
-
-    columns = posted.where("ngram IS NOT NULL").select("ngram", "class", "n").distinct()
-    pivots = 1
+    pairs = multiply_blocks(posted, percent)
+    columns = posted.where("ngram IS NOT NULL").select("ngram", "class", "n", F.col("class").alias("root")).distinct()
+    links, pivots = None, 1
     while True:
-        # the columns whose classes aren't all in one component yet
-        labelled = columns.join(roots.withColumnRenamed("node", "class"), "class", "left").select(
-            "ngram", "class", "n", F.coalesce("root", "class").alias("root"))
-        open_columns = labelled.groupBy("ngram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-        columns = stored(labelled.join(open_columns.select("ngram"), "ngram"), "open-columns")
-        if columns.isEmpty():
-            break
         slot = F.pmod(F.xxhash64("class", F.lit(pivots)), F.lit(pivots))
         chosen = columns.groupBy("ngram", slot.alias("slot")).agg(F.min_by(F.struct("class", "n", "root"), F.xxhash64("class")).alias("pivot"))
         chosen = stored(chosen.select("ngram", "pivot"), "pivots")
         small, large = F.least("n", "pivot.n"), F.greatest("n", "pivot.n")
-        pairs = (columns.join(chosen, "ngram").where((F.col("root") != F.col("pivot.root")) & (100 * small.cast("long") >= percent * large))
-                 .select(F.col("class").alias("a"), F.col("pivot.class").alias("b")))
-        links = stored(links.unionByName(similar_pairs(documents, classes, pairs, size, percent)), "similar-pairs")
+        pairs = pairs.unionByName(
+            columns.join(chosen, "ngram").where((F.col("root") != F.col("pivot.root")) & (100 * small.cast("long") >= percent * large))
+            .select(F.col("class").alias("a"), F.col("pivot.class").alias("b")))
+        found = similar_pairs(documents, classes, pairs, size, percent)
+        links = stored(links.unionByName(found) if links else found, "similar-pairs")
         roots = connected_components(links)
-        columns = columns.drop("root").join(chosen.select("ngram", F.col("pivot.class").alias("class")), ["ngram", "class"], "left_anti")
-        pivots *= 2
+        # the pivots are done; so are the columns whose classes are all in one component
+        labelled = stored(columns.drop("root").join(roots.withColumnRenamed("node", "class"), "class", "left")
+                          .select("ngram", "class", "n", F.coalesce("root", "class").alias("root")), "labelled-columns")
+        open_columns = labelled.groupBy("ngram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+        columns = stored(labelled.join(open_columns.select("ngram"), "ngram", "left_semi")
+                         .join(chosen.select("ngram", F.col("pivot.class").alias("class")), ["ngram", "class"], "left_anti"), "open-columns")
+        if columns.isEmpty():
+            break
+        pairs, pivots = documents.sparkSession.createDataFrame([], "a long, b long"), pivots * MORE_PIVOTS
 
     named = (classes.join(roots.withColumnRenamed("node", "class"), "class", "left")
              .select("class", "least_id", F.coalesce("root", "class").alias("root")))
