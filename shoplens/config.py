@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -12,7 +12,7 @@ class Settings:
     The defaults are the recommender's documented settings: ALS of rank 30 with
     20 iterations, 3 recommendations per user, 3 neighbours per product over a
     co-occurrence support of 0.07 of the distinct interactions, and pattern
-    mining at support 0.4 and confidence 0.7 over 10 partitions.
+    mining at support 0.4 and confidence 0.7.
     """
 
     # similar products
@@ -27,21 +27,17 @@ class Settings:
     als_reg_param: float = 0.01
     als_alpha: float = 1.0
     als_seed: int = 42
-    als_user_blocks: int = 10
-    als_item_blocks: int = 10
+    als_user_blocks: int | None = None      # None: the session's shuffle partitions
+    als_item_blocks: int | None = None
     # frequent patterns
     min_support: float = 0.4
     min_confidence: float = 0.7
-    fp_partitions: int = 10
+    fp_partitions: int | None = None        # None: the session's shuffle partitions
     # event table analysed
     event_type: str = "view"
     # users with more distinct products than this are split over several
     # tasks when their product pairs are built
     pair_split_products: int = 2000
 
-    def with_(self, **changes) -> "Settings":
-        """Return a copy with some parameters changed."""
-        return replace(self, **changes)
-
 
 DEFAULTS = Settings()

@@ -19,17 +19,19 @@ from shoplens.session import checkpoint_root
 def train_implicit_als(ratings: DataFrame, settings: Settings = DEFAULTS) -> ALSModel:
     """Fit ALS on ``user_idx, product_idx, rating``; raises on empty input.
 
-    The seed and block counts are fixed so that a refit gives the same model,
+    The seed is fixed, and the blocks follow the session's shuffle partitions unless
+    set, so that a refit under the same settings gives the same model,
     and lineage is cut every 10 iterations in the shared checkpoint folder.
     """
     if ratings.isEmpty():
         raise ValueError("cannot train the factor model: there are no interactions")
     checkpoint_root(ratings.sparkSession)
+    blocks = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     als = ALS(rank=settings.als_rank, maxIter=settings.als_iterations, regParam=settings.als_reg_param,
               alpha=settings.als_alpha, implicitPrefs=True, nonnegative=False,
               userCol="user_idx", itemCol="product_idx", ratingCol="rating",
-              seed=settings.als_seed, numUserBlocks=settings.als_user_blocks,
-              numItemBlocks=settings.als_item_blocks, checkpointInterval=10,
+              seed=settings.als_seed, numUserBlocks=settings.als_user_blocks or blocks,
+              numItemBlocks=settings.als_item_blocks or blocks, checkpointInterval=10,
               coldStartStrategy="drop")
     return als.fit(ratings)
 

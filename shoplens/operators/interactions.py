@@ -6,7 +6,7 @@ user; a user must be 1 to 18 ASCII digits and a product a non-empty exact string
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.fields import (MARKER_OF, MIN_FIELDS, PRODUCT_FIELD, USER_FIELD, field,
@@ -60,30 +60,31 @@ def product_user_counts(interactions: DataFrame) -> DataFrame:
     return interactions.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_users"))
 
 
-# Relative standard deviation of the HyperLogLog++ sketches below.  At this size
-# small counts are estimated by linear counting, well inside 2 % per key.
-APPROX_RSD = 0.004
+# Buckets of the HyperLogLog sketches as a power of two: a relative standard error of
+# 0.4 % for large counts.  A sketch holds small counts as a short list, almost exactly.
+SKETCH_BITS = 16
 
 
-def approx_user_product_counts(rows: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def _estimate(column) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS)).cast("bigint")
+
+
+def approx_user_product_counts(rows: DataFrame) -> DataFrame:
     """Estimated distinct products per user, straight from possibly repeated rows.
 
     The sketch is merged map-side, so no distinct shuffle of the rows is needed.
     """
-    return rows.groupBy("user_id").agg(
-        F.approx_count_distinct("product_id", rsd).cast("bigint").alias("n_products_est"))
+    return rows.groupBy("user_id").agg(_estimate("product_id").alias("n_products_est"))
 
 
-def approx_product_user_counts(rows: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_product_user_counts(rows: DataFrame) -> DataFrame:
     """Estimated distinct viewers per product, straight from possibly repeated rows."""
-    return rows.groupBy("product_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("n_users_est"))
+    return rows.groupBy("product_id").agg(_estimate("user_id").alias("n_users_est"))
 
 
-def approx_interaction_count(rows: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_interaction_count(rows: DataFrame) -> DataFrame:
     """Estimated number of distinct (user, product) pairs."""
-    return rows.agg(F.approx_count_distinct(F.struct("user_id", "product_id"), rsd)
-                    .cast("bigint").alias("n_interactions_est"))
+    return rows.agg(_estimate(F.xxhash64("user_id", "product_id")).alias("n_interactions_est"))
 
 
 def build_baskets(interactions: DataFrame, keep_products: DataFrame | None = None) -> DataFrame:

@@ -37,7 +37,7 @@ def pruned_baskets(interactions: DataFrame, basket_col: str, item_col: str,
 
 
 def mine_patterns(baskets: DataFrame, min_support: float = 0.4, min_confidence: float = 0.7,
-                  num_partitions: int | None = 10, n_baskets: int | None = None
+                  num_partitions: int | None = None, n_baskets: int | None = None
                   ) -> tuple[DataFrame, DataFrame]:
     """``(itemsets, rules)`` of an ``items`` array column, one basket per row.
 
@@ -49,8 +49,7 @@ def mine_patterns(baskets: DataFrame, min_support: float = 0.4, min_confidence:
     if n == 0:
         return spark.createDataFrame([], ITEMSETS_SCHEMA), spark.createDataFrame([], RULES_SCHEMA)
     fp = FPGrowth(itemsCol="items", minSupport=float(min_support), minConfidence=float(min_confidence))
-    if num_partitions:
-        fp = fp.setNumPartitions(int(num_partitions))
+    fp = fp.setNumPartitions(int(num_partitions or spark.conf.get("spark.sql.shuffle.partitions")))
     model = fp.fit(baskets.select("items"))
     itemsets = model.freqItemsets.select(F.col("items").cast("array<string>"),
                                          F.col("freq").cast("bigint"))
@@ -61,7 +60,7 @@ def mine_patterns(baskets: DataFrame, min_support: float = 0.4, min_confidence:
 
 
 def frequent_patterns(interactions: DataFrame, min_support: float = 0.4, min_confidence: float = 0.7,
-                      num_partitions: int | None = 10, basket_col: str = "user_id",
+                      num_partitions: int | None = None, basket_col: str = "user_id",
                       item_col: str = "product_id") -> tuple[DataFrame, DataFrame]:
     """Mine (basket, item) rows: one basket per distinct ``basket_col`` value."""
     baskets, n_baskets = pruned_baskets(interactions, basket_col, item_col, min_support)

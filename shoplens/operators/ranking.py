@@ -84,7 +84,7 @@ def _current_items(requests: DataFrame) -> DataFrame:
 
 def _answer(requests: DataFrame, ranking: DataFrame, skip: Column) -> DataFrame:
     """Positions after ``skip``, minus current items, first n, per request."""
-    n_current = F.coalesce(F.size("current_items"), F.lit(0)).cast("long")
+    n_current = F.size(F.coalesce("current_items", F.array().cast("array<string>"))).cast("long")
     per_user = "user_id" in ranking.columns
     base = requests.where(F.col("n").isNotNull() & (F.col("n") >= 1))
     cols = ["request_id", "n", skip.alias("_skip"), n_current.alias("_c")] + (["user_id"] if per_user else [])
@@ -178,14 +178,14 @@ def recommend_for_requests(model: ALSModel, requests: DataFrame, history: DataFr
     known = (requests.where(F.col("user_id").isNotNull() & F.col("n").isNotNull() & (F.col("n") >= 1))
              .join(history, "user_id"))
     wanted = known.select("user_id", (F.col("n_products") + F.col("n")
-                                      + F.coalesce(F.size("current_items"), F.lit(0))).alias("k"))
+                                      + F.size(F.coalesce("current_items", F.array().cast("array<string>")))).alias("k"))
     ranking = model_rankings(model, wanted, user_dictionary, product_dictionary)
     if rule == "skip_top":
         return _answer(known, ranking, F.col("n_products").cast("long"))
     if interactions is None:
         raise ValueError("the exclude_seen rule needs the interactions")
     unseen = ranking.join(interactions.select("user_id", "product_id"), ["user_id", "product_id"], "left_anti")
-    n_current = F.coalesce(F.size("current_items"), F.lit(0)).cast("long")
+    n_current = F.size(F.coalesce("current_items", F.array().cast("array<string>"))).cast("long")
     candidates = known.select("request_id", "user_id", "n", "current_items", "n_products", n_current.alias("_c"))
     matched = candidates.join(unseen, "user_id").where(
         F.col("position") <= F.col("n_products") + F.col("n").cast("long") + F.col("_c"))

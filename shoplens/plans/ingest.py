@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,31 +21,30 @@ def short_line_rejects(lines: DataFrame) -> DataFrame:
     return tracking_rejects(lines).where(F.col("reason") == F.lit("short_line"))
 
 
-def ingest_tracking_lines(store: EventStore, lines: DataFrame, batch_id: int | None = None) -> int:
+def ingest_tracking_lines(store: EventStore, lines: DataFrame, batch_id: int | None = None, writer: str = "log") -> int:
     """Take in every log file not loaded yet, as one batch; returns the batch id.
 
-    Writes, in this order: the batch's event rows (both tables, the last
+    Archives the new raw lines first and reads them from there.  Then writes, in this
+    order: the batch's event rows (both tables, the last
     arriving file winning per key inside the batch), its quarantined short lines,
     and finally the ledger of the files taken in, so a file counts as loaded
     only after its rows are stored.  A re-run of the same batch id rewrites the
     same partitions.
     """
-    batch = store.next_batch_id() if batch_id is None else int(batch_id)
-    # files taken in by earlier batches are skipped; a retried batch sees its own again
-    done = store.loaded_files().where(F.col("batch_id") < F.lit(batch)).select("drop_name").distinct()
-    new = lines.join(done, "drop_name", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = (event_rows(new)
-                .select("event_type", "event_key", "user_id", "product_id", "c_id",
-                        F.lit(0).cast("bigint").alias("version_rank"),
-                        F.col("arrived_at").alias("version_at"), F.col("drop_name").alias("version_name")))
-        store.write_events(_latest_in_batch(rows, ["event_type", "event_key"])
-                           .withColumn("batch_id", F.lit(batch).cast("bigint")))
-        store.write_quarantine(short_line_rejects(new), batch)
-        store.write_loaded_files(drop_ingest_summary(new), batch)
-        return batch
-    finally:
-        new.unpersist()
+    batch = store.next_batch_id(writer) if batch_id is None else int(batch_id)
+    # files taken in by other batches are skipped; a retried batch sees its own again
+    own = (F.col("writer") == F.lit(writer)) & (F.col("batch_id") == F.lit(batch))
+    done = store.loaded_files().where(~own).select("drop_name").distinct()
+    new = store.archive_lines(lines.join(done, "drop_name", "left_anti"), batch, writer).drop("writer", "batch_id")
+    rows = (event_rows(new)
+            .select("event_type", "event_key", "user_id", "product_id", "c_id",
+                    F.lit(0).cast("bigint").alias("version_rank"),
+                    F.col("arrived_at").alias("version_at"), F.col("drop_name").alias("version_name")))
+    store.write_events(_latest_in_batch(rows, ["event_type", "event_key"])
+                       .withColumn("batch_id", F.lit(batch).cast("bigint")), writer)
+    store.write_quarantine(short_line_rejects(new), writer, batch)
+    store.write_loaded_files(drop_ingest_summary(new), batch, writer)
+    return batch
 
 
 def _csv_rows(valid: DataFrame) -> DataFrame:
@@ -59,14 +57,9 @@ def _csv_rows(valid: DataFrame) -> DataFrame:
 def upsert_csv_loads(store: EventStore, loads: DataFrame) -> None:
     """Apply CSV loads in load_id order: each load is its own batch, a later load
     replaces stored rows of the same key, and a replayed load changes nothing."""
-    parsed = parse_event_records(loads).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid = _csv_rows(parsed.where(F.col("reason").isNull()))
-        store.write_events(_latest_in_batch(valid, ["event_type", "event_key", "batch_id"]))
-        rejects = csv_rejects(loads).withColumn("batch_id", F.col("origin").cast("bigint"))
-        store.write_quarantine(rejects)
-    finally:
-        parsed.unpersist()
+    valid = _csv_rows(parse_event_records(loads).where(F.col("reason").isNull()))
+    store.write_events(_latest_in_batch(valid, ["event_type", "event_key", "batch_id"]), "csv")
+    store.write_quarantine(csv_rejects(loads).withColumn("batch_id", F.col("origin").cast("bigint")), "csv")
 
 
 def replace_from_latest_loads(store: EventStore, loads: DataFrame, targets: list[str] | None = None) -> None:
@@ -83,8 +76,8 @@ def replace_from_latest_loads(store: EventStore, loads: DataFrame, targets: list
     last_loads = loads.join(latest, ["target", "load_id"], "left_semi")
     parsed = parse_event_records(last_loads)
     valid = _csv_rows(parsed.where(F.col("reason").isNull()))
+    store.write_events(_latest_in_batch(valid, ["event_type", "event_key", "batch_id"]), "csv")
     for row in cuts:
-        store.truncate(row["target"], int(row["load_id"]))
-    store.write_events(_latest_in_batch(valid, ["event_type", "event_key", "batch_id"]))
+        store.truncate(row["target"], int(row["load_id"]), "csv")
     rejects = csv_rejects(last_loads).withColumn("batch_id", F.col("origin").cast("bigint"))
-    store.write_quarantine(rejects)
+    store.write_quarantine(rejects, "csv")

@@ -14,6 +14,7 @@ from shoplens.operators.interactions import (approx_interaction_count, approx_pr
 from shoplens.operators.ranking import lookup_history_size
 from shoplens.operators.similarity import neighbour_lists, similar_products
 from shoplens.plans.common import V_SQL, similar_ctes, tracking_lines, view_interactions
+from shoplens.session import stored
 from shoplens.sources.tables import read_table
 
 
@@ -87,7 +88,7 @@ SELECT user_id, product_id, product_idx FROM v JOIN pd USING (product_id)"""
 
 
 def _ratings(spark: SparkSession, tables_dir: str):
-    v = view_interactions(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    v = stored(view_interactions(spark, tables_dir), "interactions")
     users, products = D.build_user_dictionary(v), D.build_product_dictionary(v)
     return D.implicit_ratings(v, users, products), users, products
 
@@ -151,7 +152,7 @@ def release_tables(spark: SparkSession) -> None:
 
 
 def run_publish_tables(spark: SparkSession, tables_dir: str, n: int = 3, support: float = 0.07) -> DataFrame:
-    v = view_interactions(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    v = stored(view_interactions(spark, tables_dir), "interactions")
     return publish_tables(user_product_counts(v), neighbour_lists(similar_products(v, n, support)))
 
 

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.patterns import frequent_patterns, order_itemsets
 from shoplens.plans.common import V_SQL, interactions_sql, view_interactions
 from shoplens.plans.export import write_itemsets, write_rules
-from shoplens.session import new_work_dir
+from shoplens.session import new_work_dir, stored
 from shoplens.sources.tables import read_table
 
 
 def view_patterns(spark: SparkSession, tables_dir: str, min_support: float = 0.4,
                   min_confidence: float = 0.7, event_type: str = "view"):
-    v = view_interactions(spark, tables_dir, event_type).persist(StorageLevel.MEMORY_AND_DISK)
+    v = stored(view_interactions(spark, tables_dir, event_type), "interactions")
     return frequent_patterns(v, min_support, min_confidence)
 
 
@@ -55,8 +54,8 @@ def order_baskets(lineitem: DataFrame, part: DataFrame, attribute: str) -> DataF
 
 
 def _order_patterns(spark, tables_dir, attribute, min_support, min_confidence=0.5):
-    rows = order_baskets(read_table(spark, tables_dir, "lineitem"), read_table(spark, tables_dir, "part"),
-                         attribute).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = stored(order_baskets(read_table(spark, tables_dir, "lineitem"), read_table(spark, tables_dir, "part"),
+                                attribute), "order-baskets")
     return frequent_patterns(rows, min_support, min_confidence)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +11,12 @@ from shoplens.operators.interactions import user_product_counts
 from shoplens.plans.common import V_SQL, view_interactions
 from shoplens.plans.export import write_recommendations
 from shoplens.plans.model_run import FactorBundle, train_bundle
-from shoplens.session import new_work_dir
+from shoplens.session import new_work_dir, stored
 from shoplens.sources.tables import read_table
 
 
 def _v(spark, tables_dir):
-    return view_interactions(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    return stored(view_interactions(spark, tables_dir), "interactions")
 
 
 def run_train_implicit_als(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,14 +10,14 @@ from shoplens.operators import similarity as S
 from shoplens.plans.common import (PAIR_COUNTS_SQL, V_SQL, interactions_sql, similar_ctes, similar_sql,
                                    view_interactions)
 from shoplens.plans.export import write_similar_pairs
-from shoplens.session import new_work_dir
+from shoplens.session import new_work_dir, stored
 from shoplens.sources.tables import read_table
 
 SPLIT = DEFAULTS.pair_split_products
 
 
 def _v(spark, tables_dir):
-    return view_interactions(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    return stored(view_interactions(spark, tables_dir), "interactions")
 
 
 def run_product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,7 +78,7 @@ SELECT product_a || ',' || product_b AS line FROM passing"""
 
 def run_addtocart_similar_products(spark: SparkSession, tables_dir: str, n: int = 3,
                                    support: float = 0.07) -> DataFrame:
-    v = view_interactions(spark, tables_dir, "addtocart").persist(StorageLevel.MEMORY_AND_DISK)
+    v = stored(view_interactions(spark, tables_dir, "addtocart"), "interactions")
     return S.similar_products(v, n, support, SPLIT)
 
 
@@ -96,7 +95,7 @@ def shared_event_interactions(events: DataFrame, event_type: str = "view") -> Da
 
 def run_view_similar_products_shared(spark: SparkSession, tables_dir: str, n: int = 3,
                                      support: float = 0.002) -> DataFrame:
-    v = shared_event_interactions(read_table(spark, tables_dir, "events")).persist(StorageLevel.MEMORY_AND_DISK)
+    v = stored(shared_event_interactions(read_table(spark, tables_dir, "events")), "interactions")
     return S.similar_products(v, n, support, SPLIT)
 
 
@@ -119,8 +118,8 @@ def purchase_interactions(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
 
 def run_purchase_similar_products(spark: SparkSession, tables_dir: str, n: int = 3,
                                   support: float = 0.001) -> DataFrame:
-    v = purchase_interactions(read_table(spark, tables_dir, "orders"),
-                              read_table(spark, tables_dir, "lineitem")).persist(StorageLevel.MEMORY_AND_DISK)
+    v = stored(purchase_interactions(read_table(spark, tables_dir, "orders"),
+                                     read_table(spark, tables_dir, "lineitem")), "purchases")
     return S.similar_products(v, n, support, SPLIT)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs are written for: adaptive execution with skew-join
 # splitting, UTC wall-clock timestamps, Arrow transfer, and no web UI.
@@ -66,3 +66,14 @@ def run_stamp(now: _dt.datetime | None = None) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never used folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/shoplens/{name}-{run_stamp()}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to a new work folder and read it from there.
+
+    Used where several steps need one result: it is computed once, outlives lost
+    executors, and unlike a cached plan never answers for a later query's input.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

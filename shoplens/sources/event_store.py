@@ -2,18 +2,20 @@
 
 Layout under the store root::
 
-    events/event_type=<t>/batch_id=<b>/      event_key, user_id, product_id, c_id,
-                                              version_rank, version_at, version_name
-    truncations/batch_id=<b>/                 event_type: a full refresh of that table
-    quarantine/batch_id=<b>/                  source, origin, record, reason
-    loaded_files/batch_id=<b>/                one row per log file taken in
-
-Every write replaces only the partitions of its own batch, so retrying a batch
-is harmless, and nothing is ever deleted: a full refresh writes a truncation
-record and readers skip older batches of that table.  A table is read by keeping,
+    events/event_type=<t>/writer=<w>/batch_id=<b>/   event_key, user_id, product_id, c_id,
+                                                     version_rank, version_at, version_name
+    truncations/event_type=<t>/writer=<w>/batch_id=<b>/   of_writer, cut: batches that stop counting
+    archive/writer=<w>/batch_id=<b>/                 the raw lines of each log load
+    quarantine/writer=<w>/batch_id=<b>/              source, origin, record, reason
+    loaded_files/writer=<w>/batch_id=<b>/            one row per log file taken in
+
+Writers (``log``, ``stream``, ``csv`` and ``compact``) number their batches apart, and every
+write replaces only the partitions of its own batch.  So retrying a batch is harmless and no
+writer can overwrite another's rows.  Nothing is ever deleted: a full refresh records, for
+each writer, the batch below which that table's rows stop counting.  A table is read by keeping,
 per key, the row with the greatest (version_rank, version_at, version_name,
-user_id, product_id, c_id): a later CSV load has a higher rank, and among log
-files the one arriving last wins.  The store expects one writer at a time.
+user_id, product_id, c_id): a CSV load wins over log
+files and over earlier loads, and among log files the one arriving last wins.  The store expects one writer at a time.
 """
 
 from __future__ import annotations
@@ -30,11 +32,18 @@ EVENT_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in EVENT_COLUMNS]
     + [T.StructField("version_rank", T.LongType()), T.StructField("version_at", T.TimestampNTZType()),
        T.StructField("version_name", T.StringType()),
-       T.StructField("event_type", T.StringType()), T.StructField("batch_id", T.LongType())])
-TRUNCATION_SCHEMA = T.StructType([T.StructField("event_type", T.StringType()),
+       T.StructField("event_type", T.StringType()), T.StructField("writer", T.StringType()),
+       T.StructField("batch_id", T.LongType())])
+TRUNCATION_SCHEMA = T.StructType([T.StructField("of_writer", T.StringType()), T.StructField("cut", T.LongType()),
+                                  T.StructField("event_type", T.StringType()), T.StructField("writer", T.StringType()),
                                   T.StructField("batch_id", T.LongType())])
+ARCHIVE_SCHEMA = T.StructType([T.StructField("drop_name", T.StringType()), T.StructField("arrived_at", T.TimestampNTZType()),
+                               T.StructField("line", T.StringType()), T.StructField("writer", T.StringType()),
+                               T.StructField("batch_id", T.LongType())])
+FILES_PER_BATCH = 8
+WRITERS = ("log", "stream", "csv", "compact")
 QUARANTINE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ("source", "origin", "record", "reason")]
-                                 + [T.StructField("batch_id", T.LongType())])
+                                 + [T.StructField("writer", T.StringType()), T.StructField("batch_id", T.LongType())])
 
 
 class EventStore:
@@ -53,6 +62,10 @@ class EventStore:
     def truncations_path(self) -> str:
         return f"{self.root}/truncations"
 
+    @property
+    def archive_path(self) -> str:
+        return f"{self.root}/archive"
+
     @property
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine"
@@ -73,42 +86,59 @@ class EventStore:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_cols).parquet(path))
 
-    def next_batch_id(self) -> int:
-        """One more than the highest batch id written so far (1 for a new store)."""
-        ids = [self._read(self.events_path, EVENT_SCHEMA).select("batch_id"),
-               self._read(self.truncations_path, TRUNCATION_SCHEMA).select("batch_id"),
-               self._read(self.quarantine_path, QUARANTINE_SCHEMA).select("batch_id")]
-        top = ids[0].union(ids[1]).union(ids[2]).agg(F.max("batch_id")).first()[0]
-        return int(top or 0) + 1
+    def next_batch_id(self, writer: str = "log") -> int:
+        """One more than the writer's highest batch id so far (1 for a new store)."""
+        tables = [(self.events_path, EVENT_SCHEMA), (self.truncations_path, TRUNCATION_SCHEMA),
+                  (self.quarantine_path, QUARANTINE_SCHEMA), (self.archive_path, ARCHIVE_SCHEMA)]
+        tops = [self._read(path, schema).where(F.col("writer") == F.lit(writer)).agg(F.max("batch_id")).first()[0]
+                for path, schema in tables]
+        return max(int(top or 0) for top in tops) + 1
 
     # writes
-    def write_events(self, rows: DataFrame) -> None:
+    def write_events(self, rows: DataFrame, writer: str) -> None:
         """Write event rows that carry ``event_type``, ``batch_id`` and the version columns."""
-        cols = EVENT_COLUMNS + VERSION_COLUMNS + ["event_type", "batch_id"]
-        self._write_batches(rows.select(*cols), self.events_path, ["event_type", "batch_id"])
+        cols = EVENT_COLUMNS + VERSION_COLUMNS + ["event_type", "writer", "batch_id"]
+        # few files per batch; the salt spreads a large one over several tasks
+        salt = F.pmod(F.xxhash64("event_key"), F.lit(FILES_PER_BATCH))
+        self._write_batches(rows.withColumn("writer", F.lit(writer)).select(*cols).repartition("event_type", "batch_id", salt),
+                            self.events_path, ["event_type", "writer", "batch_id"])
 
-    def truncate(self, event_type: str, batch_id: int) -> None:
-        """Record a full refresh of one table: batches before ``batch_id`` stop counting."""
-        marker = self.spark.createDataFrame([(event_type, int(batch_id))], TRUNCATION_SCHEMA)
-        self._write_batches(marker, self.truncations_path, ["batch_id"])
+    def truncate(self, event_type: str, batch_id: int, writer: str) -> None:
+        """Record a full refresh of one table by a batch: all other rows stored so far stop counting.
 
-    def write_quarantine(self, rejects: DataFrame, batch_id: int | None = None) -> None:
+        Of the batch's own writer the earlier batches go, of the others every batch there is.
+        """
+        cuts = [(other, int(batch_id) if other == writer else self.next_batch_id(other), event_type, writer, int(batch_id))
+                for other in WRITERS]
+        self._write_batches(self.spark.createDataFrame(cuts, TRUNCATION_SCHEMA).coalesce(1), self.truncations_path,
+                            ["event_type", "writer", "batch_id"])
+
+    def archive_lines(self, lines: DataFrame, batch_id: int, writer: str) -> DataFrame:
+        """Keep the raw lines of a log load; returns them as read from the archive."""
+        kept = lines.select("drop_name", "arrived_at", "line", F.lit(writer).alias("writer"), F.lit(int(batch_id)).cast("bigint").alias("batch_id"))
+        self._write_batches(kept, self.archive_path, ["writer", "batch_id"])
+        return self.archived_lines().where((F.col("writer") == F.lit(writer)) & (F.col("batch_id") == F.lit(int(batch_id))))
+
+    def write_quarantine(self, rejects: DataFrame, writer: str, batch_id: int | None = None) -> None:
         """Write rejected rows; without ``batch_id`` the rows carry their own."""
         if batch_id is not None:
             rejects = rejects.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-        self._write_batches(rejects.select("source", "origin", "record", "reason", "batch_id"),
-                            self.quarantine_path, ["batch_id"])
+        self._write_batches(rejects.select("source", "origin", "record", "reason", F.lit(writer).alias("writer"), "batch_id"),
+                            self.quarantine_path, ["writer", "batch_id"])
 
-    def write_loaded_files(self, files: DataFrame, batch_id: int) -> None:
-        self._write_batches(files.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")),
-                            self.loaded_files_path, ["batch_id"])
+    def write_loaded_files(self, files: DataFrame, batch_id: int, writer: str) -> None:
+        self._write_batches(files.withColumn("writer", F.lit(writer)).withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")),
+                            self.loaded_files_path, ["writer", "batch_id"])
 
     # reads
+    def archived_lines(self) -> DataFrame:
+        """The raw lines of all log loads, for loading event types that were left out before."""
+        return self._read(self.archive_path, ARCHIVE_SCHEMA)
+
     def loaded_files(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.loaded_files_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], "drop_name string, arrived_at timestamp_ntz, batch_id bigint")
+        return self._read(self.loaded_files_path, T.StructType([
+            T.StructField("drop_name", T.StringType()), T.StructField("arrived_at", T.TimestampNTZType()),
+            T.StructField("writer", T.StringType()), T.StructField("batch_id", T.LongType())]))
 
     def quarantine(self) -> DataFrame:
         return self._read(self.quarantine_path, QUARANTINE_SCHEMA)
@@ -119,11 +149,12 @@ class EventStore:
         if event_type is not None:
             events = events.where(F.col("event_type") == F.lit(event_type))
         cuts = (self._read(self.truncations_path, TRUNCATION_SCHEMA)
-                .groupBy("event_type").agg(F.max("batch_id").alias("_cut")))
-        # one row per event type: tiny
-        return (events.join(F.broadcast(cuts), "event_type", "left")
-                .where(F.col("_cut").isNull() | (F.col("batch_id") >= F.col("_cut")))
-                .drop("_cut"))
+                .groupBy("event_type", "of_writer").agg(F.max("cut").alias("cut")).collect())  # a row per table and writer
+        for row in cuts:
+            # on partition columns only, so dead batches aren't read
+            events = events.where((F.col("event_type") != row["event_type"]) | (F.col("writer") != row["of_writer"])
+                                  | (F.col("batch_id") >= row["cut"]))
+        return events
 
     def current(self, event_type: str | None = None) -> DataFrame:
         """The tables as they stand: one row per (event_type, event_key)."""
@@ -139,14 +170,14 @@ class EventStore:
         a truncation record at that batch makes older batches stop counting, so
         reads scan one batch again.  Nothing is deleted.
         """
-        batch = self.next_batch_id()
+        batch = self.next_batch_id("compact")
         version = F.struct(*[F.col(c) for c in VERSION_COLUMNS], "user_id", "product_id", "c_id")
         resolved = (self.batches(event_type).groupBy("event_type", "event_key")
                     .agg(F.max(version).alias("_v"))
                     .select("event_type", "event_key", "_v.*")
                     .withColumn("batch_id", F.lit(batch).cast("bigint")))
-        self.write_events(resolved)
-        self.truncate(event_type, batch)
+        self.write_events(resolved, "compact")
+        self.truncate(event_type, batch, "compact")
         return batch
 
     def read_events(self, event_type: str = "view") -> DataFrame:
