@@ -27,7 +27,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.session import new_work_dir
+from shoplens.session import stored
 
 BROADCAST_ROWS = 200_000
 SEARCH_TERMS = 2                     # rarest terms of a window that must line up
@@ -42,13 +42,6 @@ def words(text: str = "text") -> Column:
     return F.array_remove(F.split(F.coalesce(lowered, F.lit("")), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate table to the shared folder and read it from there."""
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _small(df: DataFrame) -> DataFrame:
     """Let a stored table be broadcast if it has few rows."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
@@ -62,13 +55,13 @@ def item_terms(benchmark: DataFrame, window: int) -> DataFrame:
     """One row per word of each distinct item: ``item, item_id, n, width, at, term``."""
     numbered = (benchmark.select("item_id", words().alias("words")).distinct()
                 .withColumn("item", F.monotonically_increasing_id()))
-    return _stored(numbered.select("item", "item_id", F.size("words").alias("n"), F.least(F.size("words"), F.lit(window)).alias("width"),
+    return stored(numbered.select("item", "item_id", F.size("words").alias("n"), F.least(F.size("words"), F.lit(window)).alias("width"),
                                    F.posexplode("words").alias("at", "term")), "test-terms")
 
 
 def search_terms(documents: DataFrame, items: DataFrame) -> DataFrame:
     """The terms to post: the ``SEARCH_TERMS`` rarest of every window, ``item, at, term, n_terms``."""
-    known = _small(_stored(items.select("term").distinct(), "test-vocabulary"))
+    known = _small(stored(items.select("term").distinct(), "test-vocabulary"))
     frequency = (documents.select(F.explode(words()).alias("term")).join(known, "term")
                  .groupBy("term").agg(F.count(F.lit(1)).alias("frequency")))
     starts = F.sequence(F.greatest(F.col("at") - F.col("width") + 1, F.lit(0)), F.least("at", F.col("n") - F.col("width")))
@@ -76,23 +69,23 @@ def search_terms(documents: DataFrame, items: DataFrame) -> DataFrame:
     chosen = (items.join(frequency, "term").select("item", "n", "at", "term", "frequency", F.explode(starts).alias("start"))
               .withColumn("nth", F.row_number().over(rarest)).where(F.col("nth") <= SEARCH_TERMS)
               .select("item", "n", "at", "term").distinct())
-    return _stored(chosen.withColumn("n_terms", F.count(F.lit(1)).over(Window.partitionBy("item"))), "search-terms")
+    return stored(chosen.withColumn("n_terms", F.count(F.lit(1)).over(Window.partitionBy("item"))), "search-terms")
 
 
 def build_index(documents: DataFrame, terms: DataFrame) -> DataFrame:
     """Store the posting lists of the given terms: ``term, doc_key, text_hash, position``."""
-    posted = _small(_stored(terms.select("term").distinct(), "posted-terms"))
+    posted = _small(stored(terms.select("term").distinct(), "posted-terms"))
     tokens = _keyed(documents).select(*DOCUMENT, F.posexplode(words()).alias("position", "term"))
-    return _stored(tokens.join(posted, "term"), "postings")
+    return stored(tokens.join(posted, "term"), "postings")
 
 
 def find_phrases(documents: DataFrame, items: DataFrame, met: DataFrame) -> DataFrame:
     """Exact matches ``doc_key, text_hash, item_id, start, end`` (positions of words, both included)."""
-    aligned = _stored(met.groupBy(*DOCUMENT, "item", "shift")
+    aligned = stored(met.groupBy(*DOCUMENT, "item", "shift")
                       .agg(F.count_distinct("at").alias("n_met"))
                       .join(_small(items.select("item", "item_id", "width").distinct()), "item")
                       .where(F.col("n_met") >= F.least("width", F.lit(SEARCH_TERMS))), "alignments")
-    candidates = _small(_stored(aligned.select(*DOCUMENT).distinct(), "aligned-documents"))
+    candidates = _small(stored(aligned.select(*DOCUMENT).distinct(), "aligned-documents"))
     vocabulary = _small(items.select("term").distinct())
     tokens = (_keyed(documents).join(candidates, DOCUMENT, "left_semi")
               .select(*DOCUMENT, F.posexplode(words()).alias("position", "term")).join(vocabulary, "term", "left_semi"))
@@ -125,12 +118,12 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     terms = search_terms(documents, items)
     postings = build_index(documents, terms)
     met = postings.join(_small(terms), "term").withColumn("shift", F.col("position") - F.col("at"))
-    phrases = _stored(find_phrases(documents, items, met), "phrases")
+    phrases = stored(find_phrases(documents, items, met), "phrases")
     hit = phrases.select(*DOCUMENT, F.explode(F.sequence("start", "end")).alias("position")).groupBy(*DOCUMENT).agg(
         F.count_distinct("position").alias("n_hit"))
     found = phrases.groupBy(*DOCUMENT).agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
     near = find_near(items, met).groupBy(*DOCUMENT).agg(F.count_distinct("item_id").alias("n_near_items"))
-    report = _stored(hit.join(found, DOCUMENT, "full").join(near, DOCUMENT, "full"), "contaminated")
+    report = stored(hit.join(found, DOCUMENT, "full").join(near, DOCUMENT, "full"), "contaminated")
     ids = F.array_sort(F.coalesce("items", F.array().cast("array<string>")))
     count = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
     return (documents.select("doc_id", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_key"), F.xxhash64("text").alias("text_hash"),

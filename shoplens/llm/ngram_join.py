@@ -35,7 +35,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.components import connected_components, stored
+from shoplens.llm.components import connected_components
+from shoplens.session import stored
 
 FREQUENT = 8                  # classes from which an n-gram's pairs aren't all listed
 FREQUENT_KEPT = 1_000_000     # most frequent n-grams that are sent to every task
