@@ -27,6 +27,7 @@ grouped each by its own text.  Columns other than ``doc_id`` and ``text`` are ig
 
 from __future__ import annotations
 
+import zlib
 from functools import cache
 from hashlib import blake2b
 
@@ -105,6 +106,19 @@ def _dealt(buckets: np.ndarray, rows: np.ndarray):
     return buckets[cuts].tolist(), [part.tobytes() for part in np.split(rows, cuts[1:])]
 
 
+def _pack_counts(values: np.ndarray, counts: np.ndarray) -> bytes:
+    """Compress sorted numbers as their differences, byte by byte, with counts up to 255."""
+    steps = np.diff(values, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8)
+    return zlib.compress(steps[:, :5].T.tobytes() + np.minimum(counts, 255).astype(np.uint8).tobytes(), 1)
+
+
+def _unpack_counts(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    columns = np.frombuffer(zlib.decompress(data), np.uint8).reshape(6, -1)
+    steps = np.zeros((columns.shape[1], 8), np.uint8)
+    steps[:, :5] = columns[:5].T
+    return np.cumsum(steps.view("<u8")[:, 0]), columns[5].astype(np.int64)
+
+
 def frequent_ngrams(documents: DataFrame, size: int, n_blocks: int) -> dict[str, np.ndarray]:
     """The most frequent n-grams, by the upper 40 bits of their hash, with their counts.
 
@@ -113,11 +127,10 @@ def frequent_ngrams(documents: DataFrame, size: int, n_blocks: int) -> dict[str,
     def gather(batches):
         def flush():
             values, counts = np.unique(np.concatenate(held), return_counts=True)
-            rows = np.empty((len(values), 6), np.uint8)
-            rows[:, :5] = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
-            rows[:, 5] = np.minimum(counts, 255)
-            names, parts = _dealt((values % np.uint64(n_blocks)).astype(np.int32), rows)
-            return pa.RecordBatch.from_pydict({"block": pa.array(names, pa.int32()), "ngrams": parts})
+            blocks = (values * np.uint64(n_blocks) >> np.uint64(40)).astype(np.int32)
+            cuts = np.flatnonzero(np.r_[True, blocks[1:] != blocks[:-1]])
+            parts = [_pack_counts(v, c) for v, c in zip(np.split(values, cuts[1:]), np.split(counts, cuts[1:]))]
+            return pa.RecordBatch.from_pydict({"block": pa.array(blocks[cuts], pa.int32()), "ngrams": parts})
 
         held, n = [], 0
         for _, ngrams in _sets(batches, size):
@@ -130,14 +143,11 @@ def frequent_ngrams(documents: DataFrame, size: int, n_blocks: int) -> dict[str,
             yield flush()
 
     def count(table: pa.Table) -> pa.Table:
-        rows = np.frombuffer(b"".join(table.column("ngrams").to_pylist()), np.uint8).reshape(-1, 6)
-        values = np.zeros((len(rows), 8), np.uint8)
-        values[:, :5] = rows[:, :5]
-        values = values.view("<u8")[:, 0]
+        values, held = (np.concatenate(x) for x in zip(*map(_unpack_counts, table.column("ngrams").to_pylist())))
         order = np.argsort(values)
         values = values[order]
         first = np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
-        counts = np.add.reduceat(rows[order, 5].astype(np.int64), first)
+        counts = np.add.reduceat(held[order], first)
         often = counts >= FREQUENT
         return pa.table({"ngram": values[first][often].astype(np.int64), "count": counts[often]})
 
