@@ -207,7 +207,7 @@ def run_reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = EventStore(spark, new_work_dir(spark, "event-store"))
     rejects = tracking_rejects(tracking_lines(spark, tables_dir)).unionByName(
         csv_rejects(event_loads(spark, tables_dir)))
-    store.write_quarantine(rejects, 1)
+    store.write_quarantine(rejects, "log", 1)
     return store.quarantine().select("source", "origin", "record", "reason")
 
 
