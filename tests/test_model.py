@@ -143,7 +143,7 @@ def test_requests_see_one_complete_run(spark, planted_bundle):
     out = {r.request_id: r for r in answer_from_runs([(first, t1), (second, t2)], rec, sim).collect()}
     assert sorted(out) == [1, 2, 3, 4, 5]
     name = lambda d: d.rstrip("/").rsplit("/", 1)[-1]
-    assert out[1].run_id is None and out[1].products == []
+    assert out[1].run_id == name(first)                                   # asked before any run was there
     assert out[2].run_id == name(first) and out[2].products == []          # user 1101 not in the first run
     assert out[3].run_id == name(second) and len(out[3].products) == 2
     direct = SavedRun.load(spark, second).recommend(rec.where("request_id = 3")).orderBy("rank").collect()
