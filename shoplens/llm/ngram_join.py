@@ -287,7 +287,7 @@ def near_duplicates(documents: DataFrame, size: int = 4, percent: int = 85) -> D
     posted = post_ngrams(documents, size, percent, n_blocks)
     pairs = multiply_blocks(posted, percent)
     columns = posted.where("ngram IS NOT NULL").select("ngram", "class", "n", F.col("class").alias("root")).distinct()
-    links, pivots = None, 1
+    roots, pivots = None, 1
     while True:
         slot = F.pmod(F.xxhash64("class", F.lit(pivots)), F.lit(pivots))
         chosen = columns.groupBy("ngram", slot.alias("slot")).agg(F.min_by(F.struct("class", "n", "root"), F.xxhash64("class")).alias("pivot"))
@@ -297,8 +297,7 @@ def near_duplicates(documents: DataFrame, size: int = 4, percent: int = 85) -> D
             columns.join(chosen, "ngram").where((F.col("root") != F.col("pivot.root")) & (100 * small.cast("long") >= percent * large))
             .select(F.col("class").alias("a"), F.col("pivot.class").alias("b")))
         found = similar_pairs(documents, classes, pairs, size, percent)
-        links = stored(links.unionByName(found) if links else found, "similar-pairs")
-        roots = connected_components(links)
+        roots = connected_components(found.unionByName(roots.toDF("a", "b")) if roots else found)
         # the pivots are done; so are the columns whose classes are all in one component
         labelled = stored(columns.drop("root").join(roots.withColumnRenamed("node", "class"), "class", "left")
                           .select("ngram", "class", "n", F.coalesce("root", "class").alias("root")), "labelled-columns")

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.llm import (decontamination, html_text, language_id, license_scan, ngram_join, source_mix, token_counts,
+from shoplens.llm import (components, decontamination, html_text, language_id, license_scan, ngram_join, source_mix, token_counts,
                           token_files, vector_search, web_archive)
 from shoplens.session import new_work_dir
 
@@ -222,3 +222,25 @@ def test_index_recall():
     found = vector_search.search_block(vectors, queries, pivots, 1.0)
     best = np.argsort(-queries @ vectors.T, axis=1)[:, :20]
     assert np.mean([len({*b} & {*f}) / 20 for b, f in zip(best, found)]) >= 0.9
+
+
+@pytest.mark.parametrize("broadcast_links", [200_000, 0])
+@pytest.mark.parametrize("links", [
+    [(i, i + 1) for i in range(40)],                                # a chain
+    [(9, i) for i in range(9)] + [(8, 9), (3, 3), (20, 21)],        # a star with repeats, a loop and a pair
+    [(i * 7 % 60, i * 11 % 60) for i in range(45)],
+    [(3, 3)]])
+def test_components_equal_union_find(spark, monkeypatch, links, broadcast_links):
+    monkeypatch.setattr(components, "BROADCAST_LINKS", broadcast_links)
+    parent = {node: node for link in links for node in link}
+
+    def find(node):
+        while parent[node] != node:
+            node = parent[node]
+        return node
+
+    for a, b in links:
+        a, b = find(a), find(b)
+        parent[max(a, b)] = min(a, b)
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long"))
+    assert sorted(map(tuple, found.collect())) == sorted((node, find(node)) for node in parent if find(node) != node)
