@@ -3,6 +3,8 @@
 A run folder holds::
 
     factors/            ALS model, user and product dictionaries, history sizes
+    interactions/       user_id, product_id: what the run was built from
+    settings/           history_rule: the rule the run answers under
     recommendations/    text: user,p1,p2,p3
     similars-en-<stamp>.csv/   text: a,b for every passing pair
     neighbour_lists/    product_id, sims
@@ -57,6 +59,9 @@ def rebuild(interactions: DataFrame, runs_root: str, settings: Settings = DEFAUL
     bundle = train_bundle(v, settings)
     bundle.save(f"{run_dir}/factors")
     saved = FactorBundle.load(spark, f"{run_dir}/factors")
+    v.write.mode("errorifexists").parquet(f"{run_dir}/interactions")
+    (spark.createDataFrame([(settings.history_rule,)], "history_rule string").coalesce(1)
+     .write.mode("errorifexists").parquet(f"{run_dir}/settings"))
 
     recs = recommend_all(saved.model, saved.history, v, saved.user_dictionary, saved.product_dictionary,
                          settings.n_recommendations, settings.history_rule)
@@ -105,7 +110,9 @@ class RunCatalog:
     def runs(self) -> DataFrame:
         try:
             return self.spark.read.schema(self.SCHEMA).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
             return self.spark.createDataFrame([], self.SCHEMA)
 
     def latest_dir(self) -> str:
@@ -123,6 +130,8 @@ class SavedRun:
     bundle: FactorBundle
     neighbour_lists: DataFrame
     manifest: DataFrame
+    interactions: DataFrame
+    history_rule: str
 
     @classmethod
     def load(cls, spark: SparkSession, run_dir: str) -> "SavedRun":
@@ -130,20 +139,24 @@ class SavedRun:
             manifest = spark.read.parquet(f"{run_dir}/_manifest")
             bundle = FactorBundle.load(spark, f"{run_dir}/factors")
             lists = spark.read.parquet(f"{run_dir}/neighbour_lists")
+            interactions = spark.read.parquet(f"{run_dir}/interactions")
+            rule = spark.read.parquet(f"{run_dir}/settings").first()["history_rule"]
         except AnalysisException as err:
             raise RuntimeError(f"{run_dir} is not a complete run: {err}") from err
         found = {r["output"] for r in manifest.collect()}
         if found != set(MANIFEST_ORDER):
             raise RuntimeError(f"{run_dir} is not a complete run: manifest lists {sorted(found)}")
-        return cls(run_dir, bundle, lists, manifest)
+        return cls(run_dir, bundle, lists, manifest, interactions, rule)
 
     @classmethod
     def latest(cls, spark: SparkSession, runs_root: str) -> "SavedRun":
         return cls.load(spark, RunCatalog(spark, runs_root).latest_dir())
 
-    def recommend(self, requests: DataFrame) -> DataFrame:
+    def recommend(self, requests: DataFrame, rule: str | None = None) -> DataFrame:
+        """Answer requests under the run's own history rule, or another one."""
         b = self.bundle
-        return recommend_for_requests(b.model, requests, b.history, b.user_dictionary, b.product_dictionary)
+        return recommend_for_requests(b.model, requests, b.history, b.user_dictionary, b.product_dictionary,
+                                      rule or self.history_rule, self.interactions)
 
     def similar(self, requests: DataFrame) -> DataFrame:
         return lookup_similar(requests, self.neighbour_lists)

@@ -103,6 +103,29 @@ def test_saved_run_answers_like_the_run(spark, planted_bundle):
         SavedRun.load(spark, f"{runs_root}/missing-run")
 
 
+def test_saved_run_keeps_its_history_rule(spark, planted_bundle):
+    v, _ = planted_bundle
+    runs_root = new_work_dir(spark, "model-runs")
+    rebuild(v, runs_root, Settings(als_rank=2, cooccurrence_support=0.0, min_support=0.5, history_rule="exclude_seen"))
+    saved = SavedRun.latest(spark, runs_root)
+    seen, products = {}, set()
+    for r in v.collect():
+        seen.setdefault(r.user_id, set()).add(r.product_id)
+        products.add(r.product_id)
+    asked = {1: (min(seen), 2, []), 2: (max(seen), 100, ["G1P0", None])}
+    requests = spark.createDataFrame([(k, *request) for k, request in asked.items()],
+                                     "request_id bigint, user_id bigint, n int, current_items array<string>")
+    users, items = _factors(saved.bundle)
+    found = {k: [] for k in asked}
+    for r in saved.recommend(requests).orderBy("request_id", "rank").collect():
+        found[r.request_id].append(r.product_id)
+    for k, (user, n, current) in asked.items():
+        left = products - seen[user] - set(current)
+        assert len(found[k]) == len(set(found[k])) == min(n, len(left)) and set(found[k]) <= left
+        worst = min(users[user] @ items[p] for p in found[k])
+        assert all(users[user] @ items[p] <= worst + 1e-5 for p in left - set(found[k]))
+
+
 def test_empty_input_is_an_error(spark):
     empty = spark.createDataFrame([], "user_id bigint, product_id string")
     with pytest.raises(ValueError):

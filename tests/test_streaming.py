@@ -90,6 +90,28 @@ def test_ingest_new_logs_equals_batch_load(spark):
     assert store.loaded_files().select("drop_name").distinct().count() == len(FILES)
 
 
+def test_batch_stopped_between_its_writes_is_run_again(spark, monkeypatch):
+    work = new_work_dir(spark, "stream-test")
+    landing, state, ckpt = f"{work}/landing", f"{work}/state", f"{work}/ckpt"
+    _stage(landing, FILES)
+    write, calls = L._overwrite_batch, []
+
+    def stop_at_second_write(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped for the test")
+        write(*args)
+
+    monkeypatch.setattr(L, "_overwrite_batch", stop_at_second_write)
+    with pytest.raises(Exception, match="stopped for the test"):
+        L.stream_cooccurrence_counts(spark, landing, state, ckpt)
+    monkeypatch.setattr(L, "_overwrite_batch", write)
+    pairs = L.stream_cooccurrence_counts(spark, landing, state, ckpt)
+    batch = distinct_interactions(interactions_from_lines(read_tracking_files(spark, landing)))
+    assert _rows(pairs) == _rows(S.cooccurrence_counts(S.product_pairs(batch)))
+    assert _rows(L.InteractionState(spark, state).user_product_counts()) == _rows(user_product_counts(batch))
+
+
 @pytest.mark.parametrize("job", ["users", "products", "total"])
 def test_approximate_counts_within_bounds(spark, sf001, job):
     from shoplens.plans import interaction_jobs as J
