@@ -44,6 +44,13 @@ def valid_vectors(vectors: DataFrame) -> DataFrame:
                     F.xxhash64("embedding").alias("hash_a"), F.hash("embedding").alias("hash_b")))
 
 
+def choose_pivots(valid: DataFrame) -> np.ndarray:
+    """The ``PIVOTS`` vectors of least hash; copies of one vector count once, however many there are."""
+    least = [r["hash_a"] for r in valid.select("hash_a").distinct().orderBy("hash_a").limit(PIVOTS).collect()]
+    chosen = valid.where(F.col("hash_a") <= least[-1]).groupBy("hash_a").agg(F.first("embedding").alias("embedding"))
+    return np.array([r["embedding"] for r in chosen.orderBy("hash_a").collect()])
+
+
 def _lift(rows: np.ndarray, longest: float, query: bool = False) -> np.ndarray:
     rest = np.zeros(len(rows)) if query else np.sqrt(np.maximum(0, longest ** 2 - (rows ** 2).sum(axis=1)))
     return np.column_stack([rows, rest])
@@ -90,9 +97,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
     sizes = {r["size"]: r for r in valid.groupBy("size").agg(
         F.count(F.lit(1)).alias("n"), F.sum(is_query.cast("long")).alias("n_queries"), F.max(length).alias("longest")).collect()}
-    pivots = {size: np.array([r["embedding"] for r in valid.where(F.col("size") == size).select("embedding", "hash_a", "vec_id")
-                              .orderBy("hash_a", "vec_id").limit(2 * PIVOTS).dropDuplicates(["hash_a"]).limit(PIVOTS).collect()])
-              for size in sizes}
+    pivots = {size: choose_pivots(valid.where(F.col("size") == size)) for size in sizes}
     longest = {size: r["longest"] for size, r in sizes.items()}
     lifted = {size: _lift(p, longest[size]) for size, p in pivots.items()}
     most = max([r["n"] for r in sizes.values()], default=0)

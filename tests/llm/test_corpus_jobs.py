@@ -224,6 +224,24 @@ def test_index_recall():
     assert np.mean([len({*b} & {*f}) / 20 for b, f in zip(best, found)]) >= 0.9
 
 
+def test_recall_beside_many_copies(spark):
+    """The vector of least hash, which is a pivot, is copied more often than there are pivots."""
+    vectors = np.random.default_rng(19).normal(size=(4000, 16))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    copied = vector_search.valid_vectors(table).orderBy("hash_a").first().embedding
+    table = table.unionByName(spark.createDataFrame([(4000 + i, copied) for i in range(600)], table.schema)).repartition(4)
+    found = defaultdict(set)
+    for r in vector_search.nearest_vectors(table, F.col("vec_id").isin([*range(0, 4000, 100)])).collect():
+        found[r.query_id].add(round(r.score, 9))
+    exact = np.vstack([vectors, [copied] * 600])
+    shares = []
+    for q in range(0, 4000, 100):
+        best = {round(s, 9) for s in np.sort(np.delete(exact @ exact[q], q))[-20:]}
+        shares.append(len(best & found[q]) / len(best))
+    assert np.mean(shares) >= 0.9
+
+
 @pytest.mark.parametrize("broadcast_links", [200_000, 0])
 @pytest.mark.parametrize("links", [
     [(i, i + 1) for i in range(40)],                                # a chain
