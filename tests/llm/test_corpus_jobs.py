@@ -164,6 +164,28 @@ def test_licences_in_texts(spark):
     assert found == {**{i: [] for i in range(n)}, n: ["MIT", "MIT-grant"], n + 1: ["Apache-2.0"], n + 2: ["MIT-grant"]}
 
 
+@pytest.mark.parametrize("text, licence", [
+    ("Licensed under the GNU General Public License, version 2", "GPL-2.0"),
+    ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+    ("Licensed under the GNU Lesser General Public License, version 2.1", "LGPL-2.1"),
+    ("you can redistribute it under the terms of the GNU Affero General Public License as published by the\n# Free Software Foundation, "
+     "either version 3 of the License, or (at your option) any later version", "AGPL-3.0"),
+    ("subject to the terms of the Mozilla Public License, v. 2.0.", "MPL-2.0"), ("Released under GPLv3", "GPL-3.0"),
+    ("Licensed under the GPL", "GPL"), ("SPDX-License-Identifier: Apache-2.0", "Apache-2.0"), ("Licensed under the MIT Licence", "MIT-notice"),
+    ("Licensed under CC BY 4.0", "CC-BY-4.0"), ("Licensed under CC BY-NC-SA 3.0", "CC-BY-NC-SA-3.0"),
+    ("licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License", "CC-BY-NC-ND-4.0"),
+    ("Available under the 3-clause BSD license", "BSD-3-Clause"), ("He worked under MIT supervision", None)])
+def test_licence_notices_name_their_version(text, licence):
+    found = license_scan._scanner(0.8).scan(f"Some words. {text}. More words follow here")
+    assert [one["license"] for one in found] == ([licence] if licence else [])
+
+
+def test_full_licence_texts_are_told_apart():
+    for name, text in license_scan.full_texts().items():
+        best = license_scan._scanner(0.8).scan(f"Some words before. {text} And some after.")[0]
+        assert best["license"] == name and best["score"] > 0.95
+
+
 PAGE = """<body class="no-sidebar"><header><h1>Site</h1></header><div class="cookie-notice">We use cookies</div><div id=menu><a href=/>Home</a></div>
 <div id="wrap"><main><article><header><h1>Title &amp; more</h1></header><p>First <a href=x>linked</a> para<br>graph&nbsp;one.<div class="ad-slot">Buy</div>
 <ul><li>one<li>two</ul><form>Sign <input></form><p>Short.</p><section id="comments"><article><p>A reader says something long</p></article></section>
