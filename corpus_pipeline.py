@@ -33,8 +33,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of every group of near duplicates keep the document of least id."""
-    groups = ngram_join.near_duplicates(docs)
+    """Of every group of near duplicates keep the document of least id.
+
+    Documents link when they share 80% of their five-word sequences.
+    """
+    groups = ngram_join.near_duplicates(docs, size=5, percent=80)
     return _without(docs, groups.where("component_id <> doc_id"), "near-duplicates")
 
 

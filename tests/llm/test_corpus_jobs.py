@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shoplens.llm import (components, decontamination, html_text, language_id, license_scan, ngram_join, source_mix, token_counts,
                           token_files, vector_search, web_archive)
 from shoplens.session import new_work_dir
@@ -95,6 +96,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert ngram_join.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_pipeline_keeps_one_of_texts_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(50)]
+    changed = [*words[:25], "changed", *words[26:]]     # 41 of 51 five-word sequences are shared
+    docs = documents(spark, [(1, " ".join(words)), (2, " ".join(changed)), (3, "another text")])
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()) == [1, 3]
+
+
 def test_decontamination_equals_brute_force(spark):
     rng = random.Random(5)
     items = [(1, prose(rng, 30)), (2, prose(rng, 12)), (2, "Short item"), (3, None), (4, "..."), (10, prose(rng, 30))]
