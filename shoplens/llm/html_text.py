@@ -6,7 +6,9 @@ element's density sum adds up its children's densities.  On the path from the el
 largest sum to the body, the least density is the threshold; the subtree of largest sum
 whose own density reaches it is the main text, widened to the ``article`` or ``main``
 element around it.  Elements that declare themselves as something else (menus, adverts,
-forms, comments and so on, by tag, role, class or id) are left out before counting.
+forms, comments and so on, by tag, role, class or id) are left out before counting.  Headings
+and sections named after their subject (``id="related-work"``) stay, and so does a form around
+the article or most of the page's text.
 
 Text comes in blocks: character references decoded, white space turned into one space,
 blocks trimmed and joined by a line end in page order.
@@ -21,6 +23,7 @@ from __future__ import annotations
 import math
 import re
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,10 +46,22 @@ OTHER_WORDS = frozenset("""ad ads adsense advert adverts advertisement advertisi
     newsletter notice notices pagination popup promo promotion related replies reply respond share sharing sidebar signup
     skip social sponsor sponsored subscribe subscription toolbar widget widgets""".split())
 KEPT_WORDS = frozenset("has no with without".split())
+# words that leave a label's meaning to the others, and listed words that are also subjects of sections
+LAYOUT_WORDS = frozenset("""area articles bar block box button buttons container content form inner items links list main
+    news outer panel post posts section site slot stories thread top bottom unit wrap wrapper""".split())
+SUBJECT_WORDS = frozenset("""advertisement advertising banner consent cookie cookies copyright gdpr header footer login menu modal
+    navigation notice notices pagination popup promotion reply share sharing skip social sponsor subscribe subscription toolbar
+    widget widgets""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 MAIN_TAGS = frozenset(("article", "main"))
 NAMED = re.compile(r"[a-z]+")
 
 
+def _is_subject(words: list[str]) -> bool:
+    """Whether a label that holds a listed word can name what a part of the article is about."""
+    return not OTHER_WORDS.union(LAYOUT_WORDS).issuperset(words) or len(words) == 1 and words[0] in SUBJECT_WORDS
+
+
 def _is_other(tag: str, attributes: list[tuple[str, str | None]], inside_main: bool) -> bool:
     """Whether an element declares itself as page furniture."""
     if tag in OTHER_TAGS or tag == "header" and not inside_main:
@@ -60,6 +75,10 @@ def _is_other(tag: str, attributes: list[tuple[str, str | None]], inside_main: b
             for label in value.lower().split():
                 words = NAMED.findall(label)
                 if words and (words[0] in OTHER_WORDS or words[-1] in OTHER_WORDS) and not KEPT_WORDS.intersection(words):
+                    if tag in HEADINGS and (inside_main or name == "id"):
+                        continue
+                    if name == "id" and (inside_main or tag == "section") and _is_subject(words):
+                        continue
                     return not (inside_main and tag == "header")
     return False
 
@@ -111,7 +130,7 @@ class _Page(HTMLParser):
         if tag in MAIN_TAGS and not self.seen_main:
             self.seen_main = True
             for above in self.open:             # what holds the page's first article isn't furniture
-                self.other[above] = self.other[above] and self.tags[above] in OTHER_TAGS
+                self.other[above] = self.other[above] and self.tags[above] in OTHER_TAGS and self.tags[above] != "form"
         if tag not in VOID:
             self.open.append(node)
             self.in_main += tag in MAIN_TAGS
@@ -129,6 +148,20 @@ class _Page(HTMLParser):
         self.pieces.append((self.open[-1], data))
 
 
+def _keep_page_forms(page: _Page) -> None:
+    """Don't leave out a form that holds most of the page's text."""
+    forms = [node for node, tag in enumerate(page.tags) if tag == "form" and page.other[node]]
+    if not forms:
+        return
+    apart = [False] * len(page.tags)
+    for node in range(1, len(apart)):
+        apart[node] = page.other[node] and page.tags[node] != "form" or apart[page.parents[node]]
+    before = [0, *accumulate(len(text.strip()) if text and not apart[node] else 0 for node, text in page.pieces)]
+    for node in forms:
+        if 2 * (before[page.last[node]] - before[page.first[node]]) > before[-1]:
+            page.other[node] = False
+
+
 def main_text(html: str | None) -> str:
     """Extract the article of one page."""
     if not html:
@@ -137,6 +170,7 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page._close(0)
+    _keep_page_forms(page)
     n, parents = len(page.tags), page.parents
     dropped, in_link = [False] * n, [False] * n
     for node in range(1, n):                    # parents come before their children

@@ -210,6 +210,19 @@ def test_main_text_of_pages(spark):
     assert texts == {0: "", 1: "", 2: PAGE_TEXT, 3: "Head\nA long sentence, with a number of words.\nAnother long one.", 4: "text only", 5: ""}
 
 
+ARTICLE = """<h1>Title</h1><p>A long first paragraph with many words in it.</p><section id="related-work"><h2 id="social-impact">Impact</h2>
+<p>What others have written about it.</p></section><div id="related-posts">More posts</div><div class="share-buttons">Share</div>"""
+ARTICLE_TEXT = "Title\nA long first paragraph with many words in it.\nImpact\nWhat others have written about it."
+
+
+@pytest.mark.parametrize("page", [
+    "<body><article>{}</article></body>", "<body><form id=aspnetForm><nav>Home</nav><article>{}</article></form></body>",
+    "<body><form><div>{}</div></form><footer>f</footer></body>",
+    "<body><article>{}<form>Your name <input></form></article><form>Search <input></form></body>"])
+def test_main_text_keeps_named_sections_and_page_forms(page):
+    assert html_text.main_text(page.format(ARTICLE)) == ARTICLE_TEXT
+
+
 def test_archive_records_refer_to_their_response(spark):
     block = f"HTTP/1.1 200 OK\r\nServer: x\r\nContent-Type: text/html; charset=utf-8\r\n\r\n{PAGE}".encode()
     rows = [("urn:uuid:1", "http://a/", "2026-09-01T00:00:00Z", block), (None, None, None, None)]
