@@ -17,6 +17,7 @@ from shoplens.session import new_work_dir
 from shoplens.sources.tables import read_table
 
 BROADCAST_ROWS = 200_000
+LEAST_WORDS = 10          # of a benchmark item, in a row, that remove a document
 
 
 def _without(docs: DataFrame, unwanted: DataFrame, name: str) -> DataFrame:
@@ -43,7 +44,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that repeat ten words or more of a benchmark item."""
-    found = decontamination.find_contamination(docs, read_table(spark, tables_dir, "benchmark"))
+    # a shorter item would match as a whole, so one of two common words would remove most texts
+    items = read_table(spark, tables_dir, "benchmark").where(F.size(decontamination.words()) >= LEAST_WORDS)
+    found = decontamination.find_contamination(docs, items, LEAST_WORDS)
     return _without(docs, found.where("contaminated"), "contaminated")
 
 

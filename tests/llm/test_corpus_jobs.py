@@ -132,6 +132,13 @@ def test_decontamination_equals_brute_force(spark):
     assert decontamination.find_contamination(documents(spark, []), benchmark).count() == 0
 
 
+def test_pipeline_drops_only_texts_with_ten_words_of_an_item(spark):
+    folder, item = new_work_dir(spark, "benchmark-test"), "one two three four five six seven eight nine ten eleven"
+    spark.createDataFrame([(1, "of the"), (2, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs = documents(spark, [(1, "the end of the text"), (2, f"before {item} after"), (3, item[:30])])
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, folder).collect()) == [1, 3]
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(7)
     letters = {"aa": "abcdefg", "bb": "gñéhijk", "cc": "lmnopqr"}
