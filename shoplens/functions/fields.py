@@ -59,17 +59,17 @@ def has_marker(line, event_type: str) -> Column:
     return col_of(line).contains(MARKER_OF[event_type])
 
 
-def routed_types(line) -> Column:
+def routed_types(line, markers=EVENT_MARKERS) -> Column:
     """Array of the event types whose marker the line contains (may be empty)."""
     line = col_of(line)
-    candidates = F.array(*[F.when(line.contains(marker), F.lit(name)) for name, marker in EVENT_MARKERS])
+    candidates = F.array(*[F.when(line.contains(marker), F.lit(name)) for name, marker in markers])
     return F.filter(candidates, lambda t: t.isNotNull())
 
 
-def is_routed(line) -> Column:
+def is_routed(line, markers=EVENT_MARKERS) -> Column:
     line = col_of(line)
     cond = None
-    for _, marker in EVENT_MARKERS:
+    for _, marker in markers:
         cond = line.contains(marker) if cond is None else (cond | line.contains(marker))
     return cond
 

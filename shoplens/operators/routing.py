@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.fields import (C_FIELD, KEY_FIELD, MIN_FIELDS, PRODUCT_FIELD, USER_FIELD,
+from shoplens.functions.fields import (C_FIELD, EVENT_MARKERS, KEY_FIELD, MIN_FIELDS, PRODUCT_FIELD, USER_FIELD,
                                        event_key, field, has_marker, is_routed, n_fields,
                                        product_ok, routed_types, user_digits_ok, with_fields)
 
@@ -22,11 +22,11 @@ def route_events(lines: DataFrame) -> DataFrame:
             .select("drop_name", "line", F.explode(routed_types("line")).alias("event_type")))
 
 
-def _routed_long_lines(lines: DataFrame) -> DataFrame:
+def _routed_long_lines(lines: DataFrame, markers=EVENT_MARKERS) -> DataFrame:
     """Routed lines with at least 15 fields, one row per line and event type."""
-    return (with_fields(lines.where(is_routed("line")))
+    return (with_fields(lines.where(is_routed("line", markers)))
             .where(F.size("_f") >= MIN_FIELDS)
-            .withColumn("event_type", F.explode(routed_types("line"))))
+            .withColumn("event_type", F.explode(routed_types("line", markers))))
 
 
 def extract_event_fields(lines: DataFrame) -> DataFrame:
@@ -38,10 +38,10 @@ def extract_event_fields(lines: DataFrame) -> DataFrame:
         field(f, PRODUCT_FIELD).alias("product_id"), field(f, C_FIELD).alias("c_id"))
 
 
-def event_rows(lines: DataFrame) -> DataFrame:
+def event_rows(lines: DataFrame, markers=EVENT_MARKERS) -> DataFrame:
     """Storable events: file, arrival, type, key and the three stored values."""
     f = F.col("_f")
-    return _routed_long_lines(lines).select(
+    return _routed_long_lines(lines, markers).select(
         "drop_name", "arrived_at", "event_type", event_key(f).alias("event_key"),
         field(f, USER_FIELD).alias("user_id"), field(f, PRODUCT_FIELD).alias("product_id"),
         field(f, C_FIELD).alias("c_id"))
@@ -88,6 +88,13 @@ def drop_ingest_summary(lines: DataFrame) -> DataFrame:
     )
 
 
+def short_routed_lines(lines: DataFrame, markers=EVENT_MARKERS) -> DataFrame:
+    """Routed lines under 15 fields, as quarantine rows."""
+    return (lines.where(is_routed("line", markers) & (n_fields("line") < MIN_FIELDS))
+            .select(F.lit("tracking").alias("source"), F.col("drop_name").alias("origin"),
+                    F.col("line").alias("record"), F.lit("short_line").alias("reason")))
+
+
 def tracking_rejects(lines: DataFrame) -> DataFrame:
     """Quarantine rows of tracking lines: short routed lines, and view lines whose
     user is not 1 to 18 digits or whose product is empty (first reason only)."""

@@ -5,79 +5,113 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.routing import drop_ingest_summary, event_rows, tracking_rejects
+from shoplens.functions.fields import EVENT_MARKERS
+from shoplens.operators.routing import event_rows, short_routed_lines
 from shoplens.sources.event_csv import csv_rejects, parse_event_records
-from shoplens.sources.event_store import EventStore
+from shoplens.sources.event_store import CSV, LOG, EventStore, latest_version
 
 
-def _latest_in_batch(rows: DataFrame, group_cols: list[str]) -> DataFrame:
-    version = F.struct("version_rank", "version_at", "version_name", "user_id", "product_id", "c_id")
-    return (rows.groupBy(*group_cols).agg(F.max(version).alias("_v"))
-            .select(*group_cols, "_v.*"))
+def _latest(rows: DataFrame, source: str) -> DataFrame:
+    """One row per event key: the version that wins inside the batch."""
+    return (rows.groupBy("event_type", "event_key").agg(latest_version().alias("_v"))
+            .select("event_type", "event_key", F.lit(source).alias("source"), "_v.*"))
 
 
-def short_line_rejects(lines: DataFrame) -> DataFrame:
-    """Routed lines under 15 fields, as quarantine rows."""
-    return tracking_rejects(lines).where(F.col("reason") == F.lit("short_line"))
+def _log_rows(lines: DataFrame, markers=EVENT_MARKERS) -> DataFrame:
+    return _latest(event_rows(lines, markers).select(
+        "event_type", "event_key", "user_id", "product_id", "c_id", F.lit(0).cast("bigint").alias("load_order"),
+        F.col("arrived_at").alias("stored_at"), F.col("drop_name").alias("origin")), LOG)
 
 
-def ingest_tracking_lines(store: EventStore, lines: DataFrame, batch_id: int | None = None, writer: str = "log") -> int:
-    """Take in every log file not loaded yet, as one batch; returns the batch id.
+def _csv_rows(loads: DataFrame) -> DataFrame:
+    valid = parse_event_records(loads).where(F.col("reason").isNull())
+    return _latest(valid.select(
+        F.col("target").alias("event_type"), "event_key", "user_id", "product_id", "c_id",
+        F.col("load_id").cast("bigint").alias("load_order"), F.col("loaded_at").alias("stored_at"),
+        F.lit("").alias("origin")), CSV)
 
-    Archives the new raw lines first and reads them from there.  Then writes, in this
-    order: the batch's event rows (both tables, the last
-    arriving file winning per key inside the batch), its quarantined short lines,
-    and finally the ledger of the files taken in, so a file counts as loaded
-    only after its rows are stored.  A re-run of the same batch id rewrites the
-    same partitions.
+
+def _files(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(F.col("drop_name").alias("name")).agg(F.max("arrived_at").alias("stored_at"))
+
+
+def ingest_tracking_lines(store: EventStore, lines: DataFrame) -> str:
+    """Take in every log file that isn't loaded yet, as one batch; returns the batch.
+
+    Archives the new raw lines first and reads them from there, then writes the event rows,
+    the quarantined short lines and the names of the files.  All of it counts from the commit
+    at the end on, so a file is loaded and archived only once its rows are stored, and a load
+    that was stopped can simply run again.
+    """
+    batch = store.new_batch()
+    done = store.loaded(LOG).select(F.col("name").alias("drop_name"))
+    new = store.archive_lines(lines.join(done, "drop_name", "left_anti"), batch)
+    store.write_events(_log_rows(new), batch)
+    store.write_quarantine(short_routed_lines(new), batch)
+    store.write_loaded(_files(new), LOG, batch)
+    store.commit(batch, [event_type for event_type, _ in EVENT_MARKERS])
+    return batch
+
+
+def backfill_from_archive(store: EventStore, marker: str = "RemoveFromCartEvent", event_type: str = "removefromcart") -> str:
+    """Load one more event type from the archived log files; returns the batch.
+
+    For events that earlier loads had ignored: the lines with ``marker`` become the table
+    ``event_type``, just as if it had been loaded from the original files.  Only the archive is
+    read, other tables stay as they are, and the next call takes only files archived since.
     """
-    batch = store.next_batch_id(writer) if batch_id is None else int(batch_id)
-    # files taken in by other batches are skipped; a retried batch sees its own again
-    own = (F.col("writer") == F.lit(writer)) & (F.col("batch_id") == F.lit(batch))
-    done = store.loaded_files().where(~own).select("drop_name").distinct()
-    new = store.archive_lines(lines.join(done, "drop_name", "left_anti"), batch, writer).drop("writer", "batch_id")
-    rows = (event_rows(new)
-            .select("event_type", "event_key", "user_id", "product_id", "c_id",
-                    F.lit(0).cast("bigint").alias("version_rank"),
-                    F.col("arrived_at").alias("version_at"), F.col("drop_name").alias("version_name")))
-    store.write_events(_latest_in_batch(rows, ["event_type", "event_key"])
-                       .withColumn("batch_id", F.lit(batch).cast("bigint")), writer)
-    store.write_quarantine(short_line_rejects(new), writer, batch)
-    store.write_loaded_files(drop_ingest_summary(new), batch, writer)
+    batch = store.new_batch()
+    markers = ((event_type, marker),)
+    ledger = f"archive/{event_type}/{marker}"
+    done = store.loaded(ledger).select(F.col("name").alias("drop_name"))
+    lines = store.archived_lines().join(done, "drop_name", "left_anti")
+    store.write_events(_log_rows(lines, markers), batch)
+    store.write_quarantine(short_routed_lines(lines, markers), batch)
+    store.write_loaded(_files(lines), ledger, batch)
+    store.commit(batch, [event_type])
     return batch
 
 
-def _csv_rows(valid: DataFrame) -> DataFrame:
-    return valid.select(F.col("target").alias("event_type"), "event_key", "user_id", "product_id", "c_id",
-                        F.col("load_id").cast("bigint").alias("version_rank"),
-                        F.col("loaded_at").alias("version_at"), F.lit("").alias("version_name"),
-                        F.col("load_id").cast("bigint").alias("batch_id"))
+def _targets(loads: DataFrame) -> list[str]:
+    return [row["target"] for row in loads.select("target").distinct().collect()]  # a row per event table
 
 
-def upsert_csv_loads(store: EventStore, loads: DataFrame) -> None:
-    """Apply CSV loads in load_id order: each load is its own batch, a later load
-    replaces stored rows of the same key, and a replayed load changes nothing."""
-    valid = _csv_rows(parse_event_records(loads).where(F.col("reason").isNull()))
-    store.write_events(_latest_in_batch(valid, ["event_type", "event_key", "batch_id"]), "csv")
-    store.write_quarantine(csv_rejects(loads).withColumn("batch_id", F.col("origin").cast("bigint")), "csv")
+def _loads(loads: DataFrame) -> DataFrame:
+    return loads.groupBy(F.col("load_id").cast("string").alias("name")).agg(F.max("loaded_at").alias("stored_at"))
 
 
-def replace_from_latest_loads(store: EventStore, loads: DataFrame, targets: list[str] | None = None) -> None:
-    """Full refresh: each target table holds only its latest load afterwards.
+def upsert_csv_loads(store: EventStore, loads: DataFrame) -> str:
+    """Apply the CSV loads that aren't stored yet, as one batch; returns the batch.
 
-    Loads are applied in order and each one truncates its target, so only the
-    greatest load_id per target counts, even when none of its rows is valid.
-    Only the refreshed tables change; the others keep their batches.
+    A repeated key takes the row of the greatest ``load_id``, in whatever order and batches
+    the loads come, and a replayed load changes nothing.
+    """
+    batch = store.new_batch()
+    done = store.loaded(CSV).select(F.col("name").cast("bigint").alias("load_id"))
+    new = loads.join(done, "load_id", "left_anti")
+    store.write_events(_csv_rows(new), batch)
+    store.write_quarantine(csv_rejects(new), batch)
+    store.write_loaded(_loads(new), CSV, batch)
+    store.commit(batch, _targets(new))
+    return batch
+
+
+def replace_from_latest_loads(store: EventStore, loads: DataFrame, targets: list[str] | None = None) -> str:
+    """Full refresh: each target table holds only its latest load afterwards; returns the batch.
+
+    Loads are applied in order and each one truncates its target, so only the greatest load_id
+    per target counts, even when none of its rows is valid.  Tables that get no load keep
+    their rows.
     """
-    latest = loads.groupBy("target").agg(F.max("load_id").alias("load_id"))
     if targets is not None:
-        latest = latest.where(F.col("target").isin(list(targets)))
-    cuts = latest.collect()  # one row per event table
+        loads = loads.where(F.col("target").isin(list(targets)))
+    latest = loads.groupBy("target").agg(F.max("load_id").alias("load_id"))
     last_loads = loads.join(latest, ["target", "load_id"], "left_semi")
-    parsed = parse_event_records(last_loads)
-    valid = _csv_rows(parsed.where(F.col("reason").isNull()))
-    store.write_events(_latest_in_batch(valid, ["event_type", "event_key", "batch_id"]), "csv")
-    for row in cuts:
-        store.truncate(row["target"], int(row["load_id"]), "csv")
-    rejects = csv_rejects(last_loads).withColumn("batch_id", F.col("origin").cast("bigint"))
-    store.write_quarantine(rejects, "csv")
+    batch = store.new_batch()
+    store.write_events(_csv_rows(last_loads), batch)
+    store.write_quarantine(csv_rejects(last_loads), batch)
+    store.write_loaded(_loads(loads), CSV, batch)
+    refreshed = _targets(loads)
+    live = store.live_batches()
+    store.commit(batch, refreshed, {target: live.get(target, []) for target in refreshed})
+    return batch

@@ -8,7 +8,8 @@ from shoplens.operators.interactions import distinct_interactions, project_inter
 from shoplens.operators.routing import (drop_ingest_summary, event_key_counts, extract_event_fields,
                                         route_events, tracking_rejects)
 from shoplens.plans.common import tracking_lines
-from shoplens.plans.ingest import ingest_tracking_lines, replace_from_latest_loads, upsert_csv_loads
+from shoplens.plans.ingest import (backfill_from_archive, ingest_tracking_lines, replace_from_latest_loads,
+                                   upsert_csv_loads)
 from shoplens.session import new_work_dir
 from shoplens.sources.event_csv import csv_rejects, valid_event_records
 from shoplens.sources.event_store import EventStore
@@ -207,8 +208,10 @@ def run_reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = EventStore(spark, new_work_dir(spark, "event-store"))
     rejects = tracking_rejects(tracking_lines(spark, tables_dir)).unionByName(
         csv_rejects(event_loads(spark, tables_dir)))
-    store.write_quarantine(rejects, "log", 1)
-    return store.quarantine().select("source", "origin", "record", "reason")
+    batch = store.new_batch()
+    store.write_quarantine(rejects, batch)
+    store.commit(batch, [])
+    return store.quarantine()
 
 
 REJECT_QUARANTINE_SQL = f"""WITH {CSV_SQL}, t AS (
@@ -226,3 +229,48 @@ REJECT_QUARANTINE_SQL = f"""WITH {CSV_SQL}, t AS (
 SELECT * FROM tr WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'csv', CAST(load_id AS VARCHAR), record, reason FROM p WHERE reason IS NOT NULL"""
+
+
+# --- both sources, and the archive -------------------------------------------
+
+def run_shared_event_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed one store from the log and from the CSV loads; each row tells where it came from."""
+    store = EventStore(spark, new_work_dir(spark, "event-store"))
+    ingest_tracking_lines(store, tracking_lines(spark, tables_dir))
+    upsert_csv_loads(store, event_loads(spark, tables_dir))
+    return store.in_force()
+
+
+SHARED_EVENT_STORE_SQL = f"""{BATCH_INGEST_SQL}, log AS (
+    SELECT * FROM ranked WHERE rn = 1
+), {CSV_SQL}, csv AS (
+    SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY target, event_key
+        ORDER BY load_id DESC, user_id DESC, product_id DESC, c_id DESC) = 1
+)
+SELECT coalesce(csv.target, log.event_type) AS event_type, coalesce(csv.event_key, log.event_key) AS event_key,
+       CASE WHEN csv.event_key IS NULL OR log.arrived_at > csv.loaded_at THEN log.user_id ELSE csv.user_id END AS user_id,
+       CASE WHEN csv.event_key IS NULL OR log.arrived_at > csv.loaded_at THEN log.product_id ELSE csv.product_id END AS product_id,
+       CASE WHEN csv.event_key IS NULL OR log.arrived_at > csv.loaded_at THEN log.c_id ELSE csv.c_id END AS c_id,
+       CASE WHEN csv.event_key IS NULL OR log.arrived_at > csv.loaded_at THEN 'log' ELSE 'csv' END AS source
+FROM log FULL JOIN csv ON log.event_type = csv.target AND log.event_key = csv.event_key"""
+
+
+def run_backfill_from_archive(spark: SparkSession, tables_dir: str, marker: str = "RemoveFromCartEvent",
+                              event_type: str = "removefromcart") -> DataFrame:
+    """Load the log, then load an event type that was left out from the archived files alone."""
+    store = EventStore(spark, new_work_dir(spark, "event-store"))
+    ingest_tracking_lines(store, tracking_lines(spark, tables_dir))
+    backfill_from_archive(store, marker, event_type)
+    return store.current(event_type)
+
+
+BACKFILL_FROM_ARCHIVE_SQL = """
+WITH marked AS (
+    SELECT drop_name, arrived_at, string_split(line, ',') AS f FROM tracking_lines
+    WHERE contains(line, 'RemoveFromCartEvent')
+)
+SELECT 'removefromcart' AS event_type, concat_ws('_', f[3], f[5], f[9], f[15]) AS event_key,
+       f[5] AS user_id, f[9] AS product_id, f[15] AS c_id
+FROM marked WHERE len(f) >= 15
+QUALIFY row_number() OVER (PARTITION BY concat_ws('_', f[3], f[5], f[9], f[15])
+    ORDER BY arrived_at DESC, drop_name DESC, f[5] DESC, f[9] DESC, f[15] DESC) = 1"""

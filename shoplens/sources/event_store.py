@@ -1,49 +1,52 @@
-"""Stored event tables ``view`` and ``addtocart`` as a log of Parquet batches.
+"""Stored event tables (``view``, ``addtocart``, ...) as a log of committed Parquet batches.
 
 Layout under the store root::
 
-    events/event_type=<t>/writer=<w>/batch_id=<b>/   event_key, user_id, product_id, c_id,
-                                                     version_rank, version_at, version_name
-    truncations/event_type=<t>/writer=<w>/batch_id=<b>/   of_writer, cut: batches that stop counting
-    archive/writer=<w>/batch_id=<b>/                 the raw lines of each log load
-    quarantine/writer=<w>/batch_id=<b>/              source, origin, record, reason
-    loaded_files/writer=<w>/batch_id=<b>/            one row per log file taken in
-
-Writers (``log``, ``stream``, ``csv`` and ``compact``) number their batches apart, and every
-write replaces only the partitions of its own batch.  So retrying a batch is harmless and no
-writer can overwrite another's rows.  Nothing is ever deleted: a full refresh records, for
-each writer, the batch below which that table's rows stop counting.  A table is read by keeping,
-per key, the row with the greatest (version_rank, version_at, version_name,
-user_id, product_id, c_id): a CSV load wins over log
-files and over earlier loads, and among log files the one arriving last wins.  The store expects one writer at a time.
+    events/batch=<b>/event_type=<t>/   event_key, user_id, product_id, c_id and the version columns
+    archive/batch=<b>/                 the raw lines of a log load
+    quarantine/batch=<b>/              source, origin, record, reason
+    loaded/batch=<b>/                  source, name, stored_at: the files or loads taken in
+    commits/                           batch, event_types, replaced: what counts
+
+Each load writes a batch under a name of its own and then commits it.  Readers see committed
+batches only, so a load that stops half-way leaves nothing visible, running it again is
+harmless, and writers (log loads, streams with their own checkpoints, CSV loads, compaction)
+can't overwrite each other.  Nothing is ever deleted: a full refresh or a compaction lists in its
+commit the batches whose rows it replaces.
+
+The row in force of a key doesn't depend on how the rows were split into batches.  Among log
+rows the one of the last arriving file wins, among CSV rows the one of the greatest load; of
+the two, the one stored later (file arrival against load time), and the CSV row at equal times.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+import uuid
+
 from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoplens.session import run_stamp
 
+LOG, CSV = "log", "csv"
 EVENT_COLUMNS = ["event_key", "user_id", "product_id", "c_id"]
-VERSION_COLUMNS = ["version_rank", "version_at", "version_name"]
-
-EVENT_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in EVENT_COLUMNS]
-    + [T.StructField("version_rank", T.LongType()), T.StructField("version_at", T.TimestampNTZType()),
-       T.StructField("version_name", T.StringType()),
-       T.StructField("event_type", T.StringType()), T.StructField("writer", T.StringType()),
-       T.StructField("batch_id", T.LongType())])
-TRUNCATION_SCHEMA = T.StructType([T.StructField("of_writer", T.StringType()), T.StructField("cut", T.LongType()),
-                                  T.StructField("event_type", T.StringType()), T.StructField("writer", T.StringType()),
-                                  T.StructField("batch_id", T.LongType())])
-ARCHIVE_SCHEMA = T.StructType([T.StructField("drop_name", T.StringType()), T.StructField("arrived_at", T.TimestampNTZType()),
-                               T.StructField("line", T.StringType()), T.StructField("writer", T.StringType()),
-                               T.StructField("batch_id", T.LongType())])
-FILES_PER_BATCH = 8
-WRITERS = ("log", "stream", "csv", "compact")
-QUARANTINE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ("source", "origin", "record", "reason")]
-                                 + [T.StructField("writer", T.StringType()), T.StructField("batch_id", T.LongType())])
+# load_order: load_id of a CSV row, 0 for log rows; stored_at: arrival or load time; origin: log file
+VERSION_COLUMNS = ["load_order", "stored_at", "origin"]
+VALUE_COLUMNS = ["user_id", "product_id", "c_id"]
+
+EVENTS = ("event_key string, user_id string, product_id string, c_id string, source string, load_order bigint, "
+          "stored_at timestamp_ntz, origin string, batch string, event_type string")
+ARCHIVE = "drop_name string, arrived_at timestamp_ntz, line string, batch string"
+QUARANTINE = "source string, origin string, record string, reason string, batch string"
+LOADED = "source string, name string, stored_at timestamp_ntz, batch string"
+COMMITS = "batch string, event_types array<string>, replaced array<struct<event_type: string, batch: string>>"
+
+
+def latest_version(condition: Column | None = None) -> Column:
+    """The greatest version of a group of rows of one source, with its values."""
+    version = F.struct(*VERSION_COLUMNS, *VALUE_COLUMNS)
+    return F.max(version if condition is None else F.when(condition, version))
 
 
 class EventStore:
@@ -53,133 +56,119 @@ class EventStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # paths
-    @property
-    def events_path(self) -> str:
-        return f"{self.root}/events"
+    def _read(self, table: str, schema: str) -> DataFrame:
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{table}")
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            return self.spark.createDataFrame([], schema)
 
-    @property
-    def truncations_path(self) -> str:
-        return f"{self.root}/truncations"
+    def _write(self, df: DataFrame, table: str, batch: str, *partition_cols: str) -> None:
+        df.write.partitionBy(*partition_cols).parquet(f"{self.root}/{table}/batch={batch}")
 
-    @property
-    def archive_path(self) -> str:
-        return f"{self.root}/archive"
+    # writes
+    def new_batch(self) -> str:
+        """A batch name never used before."""
+        return f"{run_stamp()}-{uuid.uuid4().hex[:12]}"
 
-    @property
-    def quarantine_path(self) -> str:
-        return f"{self.root}/quarantine"
+    def write_events(self, rows: DataFrame, batch: str) -> None:
+        """Write event rows that carry ``event_type``, ``source`` and the version columns."""
+        self._write(rows.select(*EVENT_COLUMNS, "source", *VERSION_COLUMNS, "event_type"), "events", batch, "event_type")
 
-    @property
-    def loaded_files_path(self) -> str:
-        return f"{self.root}/loaded_files"
+    def archive_lines(self, lines: DataFrame, batch: str) -> DataFrame:
+        """Keep the raw lines of a log load; returns them as read from the archive."""
+        self._write(lines.select("drop_name", "arrived_at", "line"), "archive", batch)
+        return self.spark.read.schema(ARCHIVE).parquet(f"{self.root}/archive/batch={batch}").drop("batch")
 
-    def _read(self, path: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return self.spark.createDataFrame([], schema)
-            raise
-
-    def _write_batches(self, df: DataFrame, path: str, partition_cols: list[str]) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_cols).parquet(path))
-
-    def next_batch_id(self, writer: str = "log") -> int:
-        """One more than the writer's highest batch id so far (1 for a new store)."""
-        tables = [(self.events_path, EVENT_SCHEMA), (self.truncations_path, TRUNCATION_SCHEMA),
-                  (self.quarantine_path, QUARANTINE_SCHEMA), (self.archive_path, ARCHIVE_SCHEMA)]
-        tops = [self._read(path, schema).where(F.col("writer") == F.lit(writer)).agg(F.max("batch_id")).first()[0]
-                for path, schema in tables]
-        return max(int(top or 0) for top in tops) + 1
+    def write_quarantine(self, rejects: DataFrame, batch: str) -> None:
+        self._write(rejects.select("source", "origin", "record", "reason"), "quarantine", batch)
 
-    # writes
-    def write_events(self, rows: DataFrame, writer: str) -> None:
-        """Write event rows that carry ``event_type``, ``batch_id`` and the version columns."""
-        cols = EVENT_COLUMNS + VERSION_COLUMNS + ["event_type", "writer", "batch_id"]
-        # few files per batch; the salt spreads a large one over several tasks
-        salt = F.pmod(F.xxhash64("event_key"), F.lit(FILES_PER_BATCH))
-        self._write_batches(rows.withColumn("writer", F.lit(writer)).select(*cols).repartition("event_type", "batch_id", salt),
-                            self.events_path, ["event_type", "writer", "batch_id"])
-
-    def truncate(self, event_type: str, batch_id: int, writer: str) -> None:
-        """Record a full refresh of one table by a batch: all other rows stored so far stop counting.
-
-        Of the batch's own writer the earlier batches go, of the others every batch there is.
+    def write_loaded(self, names: DataFrame, source: str, batch: str) -> None:
+        """Record the files or loads (``name, stored_at``) that a batch takes in."""
+        self._write(names.select(F.lit(source).alias("source"), F.col("name").cast("string"), "stored_at"), "loaded", batch)
+
+    def commit(self, batch: str, event_types: list[str], replaces: dict[str, list[str]] | None = None) -> None:
+        """Make a batch count, as the last step of its load.
+
+        ``event_types`` are the tables it has rows for; ``replaces`` names, for each refreshed
+        table, the batches whose rows stop counting.
         """
-        cuts = [(other, int(batch_id) if other == writer else self.next_batch_id(other), event_type, writer, int(batch_id))
-                for other in WRITERS]
-        self._write_batches(self.spark.createDataFrame(cuts, TRUNCATION_SCHEMA).coalesce(1), self.truncations_path,
-                            ["event_type", "writer", "batch_id"])
+        replaced = [(event_type, old) for event_type, olds in (replaces or {}).items() for old in olds]
+        (self.spark.createDataFrame([(batch, list(event_types), replaced)], COMMITS).coalesce(1)
+         .write.mode("append").parquet(f"{self.root}/commits"))
 
-    def archive_lines(self, lines: DataFrame, batch_id: int, writer: str) -> DataFrame:
-        """Keep the raw lines of a log load; returns them as read from the archive."""
-        kept = lines.select("drop_name", "arrived_at", "line", F.lit(writer).alias("writer"), F.lit(int(batch_id)).cast("bigint").alias("batch_id"))
-        self._write_batches(kept, self.archive_path, ["writer", "batch_id"])
-        return self.archived_lines().where((F.col("writer") == F.lit(writer)) & (F.col("batch_id") == F.lit(int(batch_id))))
+    # reads
+    def commits(self) -> DataFrame:
+        return self._read("commits", COMMITS)
 
-    def write_quarantine(self, rejects: DataFrame, writer: str, batch_id: int | None = None) -> None:
-        """Write rejected rows; without ``batch_id`` the rows carry their own."""
-        if batch_id is not None:
-            rejects = rejects.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-        self._write_batches(rejects.select("source", "origin", "record", "reason", F.lit(writer).alias("writer"), "batch_id"),
-                            self.quarantine_path, ["writer", "batch_id"])
+    def _committed(self, table: str, schema: str) -> DataFrame:
+        return self._read(table, schema).join(self.commits().select("batch"), "batch", "left_semi")
 
-    def write_loaded_files(self, files: DataFrame, batch_id: int, writer: str) -> None:
-        self._write_batches(files.withColumn("writer", F.lit(writer)).withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")),
-                            self.loaded_files_path, ["writer", "batch_id"])
+    def loaded(self, source: str = LOG) -> DataFrame:
+        """Names of the log files or CSV loads taken in so far, with the batch that holds each."""
+        return (self._committed("loaded", LOADED).where(F.col("source") == F.lit(source))
+                .groupBy("name").agg(F.min("batch").alias("batch")))
 
-    # reads
     def archived_lines(self) -> DataFrame:
-        """The raw lines of all log loads, for loading event types that were left out before."""
-        return self._read(self.archive_path, ARCHIVE_SCHEMA)
-
-    def loaded_files(self) -> DataFrame:
-        return self._read(self.loaded_files_path, T.StructType([
-            T.StructField("drop_name", T.StringType()), T.StructField("arrived_at", T.TimestampNTZType()),
-            T.StructField("writer", T.StringType()), T.StructField("batch_id", T.LongType())]))
+        """The raw lines of every log file taken in, each file once."""
+        files = self.loaded(LOG).withColumnRenamed("name", "drop_name")
+        return self._read("archive", ARCHIVE).join(files, ["drop_name", "batch"], "left_semi").drop("batch")
 
     def quarantine(self) -> DataFrame:
-        return self._read(self.quarantine_path, QUARANTINE_SCHEMA)
+        return self._committed("quarantine", QUARANTINE).drop("batch")
 
-    def batches(self, event_type: str | None = None) -> DataFrame:
-        """Stored rows of all live batches (after the latest truncation of each table)."""
-        events = self._read(self.events_path, EVENT_SCHEMA)
+    def live_batches(self, event_type: str | None = None) -> dict[str, list[str]]:
+        """The batches that count, by event table: as many as were committed since its last compaction."""
+        commits = self.commits()
+        live = (commits.select(F.explode("event_types").alias("event_type"), "batch")
+                .join(commits.select(F.inline("replaced")), ["event_type", "batch"], "left_anti"))
         if event_type is not None:
-            events = events.where(F.col("event_type") == F.lit(event_type))
-        cuts = (self._read(self.truncations_path, TRUNCATION_SCHEMA)
-                .groupBy("event_type", "of_writer").agg(F.max("cut").alias("cut")).collect())  # a row per table and writer
-        for row in cuts:
-            # on partition columns only, so dead batches aren't read
-            events = events.where((F.col("event_type") != row["event_type"]) | (F.col("writer") != row["of_writer"])
-                                  | (F.col("batch_id") >= row["cut"]))
-        return events
+            live = live.where(F.col("event_type") == F.lit(event_type))
+        found: dict[str, list[str]] = {}
+        for row in live.distinct().collect():
+            found.setdefault(row["event_type"], []).append(row["batch"])
+        return found
+
+    def rows(self, event_type: str | None = None) -> DataFrame:
+        """Stored rows of the batches that count, all versions; other batches aren't read."""
+        live = self.live_batches(event_type)
+        if not live:
+            return self.spark.createDataFrame([], EVENTS)
+        paths = sorted({f"{self.root}/events/batch={batch}" for batches in live.values() for batch in batches})
+        events = self.spark.read.schema(EVENTS).option("basePath", f"{self.root}/events").parquet(*paths)
+        counts = F.lit(False)
+        for name, batches in live.items():
+            counts = counts | ((F.col("event_type") == F.lit(name)) & F.col("batch").isin(batches))
+        return events.where(counts)
+
+    def in_force(self, event_type: str | None = None) -> DataFrame:
+        """The tables as they stand, one row per (event_type, event_key), with the row's source."""
+        best = (self.rows(event_type).groupBy("event_type", "event_key")
+                .agg(latest_version(F.col("source") == F.lit(LOG)).alias("_log"),
+                     latest_version(F.col("source") == F.lit(CSV)).alias("_csv")))
+        log_wins = F.col("_csv").isNull() | F.coalesce(F.col("_log.stored_at") > F.col("_csv.stored_at"), F.lit(False))
+        return (best.select("event_type", "event_key", F.when(log_wins, F.col("_log")).otherwise(F.col("_csv")).alias("_v"),
+                            F.when(log_wins, F.lit(LOG)).otherwise(F.lit(CSV)).alias("source"))
+                .select("event_type", "event_key", *[f"_v.{c}" for c in VALUE_COLUMNS], "source"))
 
     def current(self, event_type: str | None = None) -> DataFrame:
-        """The tables as they stand: one row per (event_type, event_key)."""
-        version = F.struct(*[F.col(c) for c in VERSION_COLUMNS], "user_id", "product_id", "c_id")
-        return (self.batches(event_type).groupBy("event_type", "event_key")
-                .agg(F.max(version).alias("_v"))
-                .select("event_type", "event_key", "_v.user_id", "_v.product_id", "_v.c_id"))
-
-    def compact(self, event_type: str) -> int:
-        """Fold one table's live batches into a single new batch; returns its id.
-
-        The resolved rows are written as the next batch with their versions, then
-        a truncation record at that batch makes older batches stop counting, so
-        reads scan one batch again.  Nothing is deleted.
-        """
-        batch = self.next_batch_id("compact")
-        version = F.struct(*[F.col(c) for c in VERSION_COLUMNS], "user_id", "product_id", "c_id")
-        resolved = (self.batches(event_type).groupBy("event_type", "event_key")
-                    .agg(F.max(version).alias("_v"))
-                    .select("event_type", "event_key", "_v.*")
-                    .withColumn("batch_id", F.lit(batch).cast("bigint")))
-        self.write_events(resolved, "compact")
-        self.truncate(event_type, batch, "compact")
-        return batch
+        """The tables as they stand: ``event_type, event_key, user_id, product_id, c_id``."""
+        return self.in_force(event_type).drop("source")
 
     def read_events(self, event_type: str = "view") -> DataFrame:
         """One stored table without the type column: ``event_key, user_id, product_id, c_id``."""
         return self.current(event_type).select(*EVENT_COLUMNS)
+
+    def compact(self, event_type: str) -> str:
+        """Fold one table's batches into a single new one, so that reads scan one batch again.
+
+        Each key keeps its latest row of either source, so loads that come late are still
+        judged by their own times.  Batches committed meanwhile keep counting.
+        """
+        live = self.live_batches(event_type)
+        batch = self.new_batch()
+        self.write_events(self.rows(event_type).groupBy("event_type", "event_key", "source")
+                          .agg(latest_version().alias("_v")).select("event_type", "event_key", "source", "_v.*"), batch)
+        self.commit(batch, [event_type], live)
+        return batch

@@ -24,6 +24,8 @@ CASES = [
     (ingest.run_read_event_csv, ingest.READ_EVENT_CSV_SQL, False),
     (ingest.run_upsert_events, ingest.UPSERT_EVENTS_SQL, False),
     (ingest.run_replace_events, ingest.REPLACE_EVENTS_SQL, False),
+    (ingest.run_shared_event_store, ingest.SHARED_EVENT_STORE_SQL, False),
+    (ingest.run_backfill_from_archive, ingest.BACKFILL_FROM_ARCHIVE_SQL, False),
     (ingest.run_csv_view_interactions, ingest.CSV_VIEW_INTERACTIONS_SQL, False),
     (ingest.run_reject_quarantine, ingest.REJECT_QUARANTINE_SQL, False),
     (inter.run_distinct_interactions, inter.DISTINCT_INTERACTIONS_SQL, False),

@@ -64,12 +64,10 @@ def test_rejects_and_summary(raw_lines):
 
 def test_batch_ingest_store_and_replay(spark, raw_lines):
     store = EventStore(spark, new_work_dir(spark, "golden-store"))
-    first = ingest_tracking_lines(store, raw_lines)
-    again = ingest_tracking_lines(store, raw_lines)   # the same files: nothing new
-    assert again == first + 1
-    rows = store.current().collect()
-    assert len(rows) == 7
-    assert store.quarantine().count() == 1
+    for _ in range(2):                                # the second time there is nothing new
+        ingest_tracking_lines(store, raw_lines)
+        assert store.rows().count() == store.current().count() == 7
+        assert store.quarantine().count() == 1
 
 
 def test_compaction_keeps_the_tables(spark, raw_lines):
@@ -78,7 +76,7 @@ def test_compaction_keeps_the_tables(spark, raw_lines):
     before = sorted(tuple(r) for r in store.current().collect())
     batch = store.compact("view")
     assert sorted(tuple(r) for r in store.current().collect()) == before
-    assert {r.batch_id for r in store.batches("view").select("batch_id").distinct().collect()} == {batch}
+    assert store.live_batches("view") == {"view": [batch]}
 
 
 def test_published_tables(spark):
@@ -93,11 +91,13 @@ def test_published_tables(spark):
 
 
 def test_latest_file_wins(spark):
-    # made-up lines: one key delivered twice with another c code in a later file
-    line_a = "ProductDetailPageViewEvent,x,9,x,1,x,x,x,A,x,x,x,x,x,c1"
-    rows = [("t/events.1.tsv", T0, line_a), ("t/events.2.tsv", T0 + dt.timedelta(hours=1), line_a)]
-    df = spark.createDataFrame(rows, "drop_name string, arrived_at timestamp_ntz, line string")
-    assert routing.resolve_log_events(df).count() == 1
+    # made-up lines: both give the key 9_1_2_A_c1, once for user 1_2 and once for product 2_A
+    by_user = "ProductDetailPageViewEvent,x,9,x,1_2,x,x,x,A,x,x,x,x,x,c1"
+    by_product = "ProductDetailPageViewEvent,x,9,x,1,x,x,x,2_A,x,x,x,x,x,c1"
+    for late, early, user in ((by_user, by_product, "1_2"), (by_product, by_user, "1")):
+        rows = [("t/events.1.tsv", T0 + dt.timedelta(hours=1), late), ("t/events.2.tsv", T0, early)]
+        df = spark.createDataFrame(rows, "drop_name string, arrived_at timestamp_ntz, line string")
+        assert [r.user_id for r in routing.resolve_log_events(df).collect()] == [user]
 
 
 @pytest.fixture(scope="module")

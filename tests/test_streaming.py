@@ -87,7 +87,19 @@ def test_stream_pairs_and_lists(spark):
 def test_ingest_new_logs_equals_batch_load(spark):
     store, landing = _twice(spark, lambda l, s, c: L.ingest_new_logs(spark, l, f"{s}/store", c))
     assert _rows(store.current()) == _rows(resolve_log_events(read_tracking_files(spark, landing)))
-    assert store.loaded_files().select("drop_name").distinct().count() == len(FILES)
+    assert store.loaded().count() == len(FILES)
+
+
+def test_streams_with_their_own_checkpoints_share_a_store(spark):
+    work = new_work_dir(spark, "stream-test")
+    for i, files in enumerate((FILES[:1], FILES[1:2], FILES[2:3])):
+        _stage(f"{work}/landing{i}", files)
+        store = L.ingest_new_logs(spark, f"{work}/landing{i}", f"{work}/store", f"{work}/ckpt{i}", files_per_trigger=1)
+        assert store.loaded().count() == i + 1
+        if i == 1:
+            store.compact("view")
+    users = {r.event_key for r in store.read_events("view").collect()}
+    assert users == {"1_1_A_c1", "2_1_B_c1", "3_2_A_c1", "4_2_B_c1", "5_3_A_c1", "6_003_C_c1\r", "7_1_C_c1", "8_2_C_c1", "9_1_A_c1"}
 
 
 def test_batch_stopped_between_its_writes_is_run_again(spark, monkeypatch):
