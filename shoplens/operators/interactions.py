@@ -15,14 +15,17 @@ from shoplens.functions.fields import (MARKER_OF, MIN_FIELDS, PRODUCT_FIELD, USE
 INTERACTION_COLUMNS = ["user_id", "product_id"]
 
 
-def interactions_from_lines(lines: DataFrame, event_type: str = "view") -> DataFrame:
-    """Typed (user, product) rows of the raw lines routed to ``event_type``, repeats kept."""
+def interactions_from_lines(lines: DataFrame, event_type: str = "view", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed (user, product) rows of the raw lines routed to ``event_type``, repeats kept.
+
+    ``keep`` names columns of the lines to carry along.
+    """
     f = F.col("_f")
-    marked = lines.where(F.col("line").contains(MARKER_OF[event_type])).select("line")
+    marked = lines.where(F.col("line").contains(MARKER_OF[event_type])).select("line", *keep)
     return (with_fields(marked)
             .where(F.size(f) >= MIN_FIELDS)
             .select(parse_user(field(f, USER_FIELD)).alias("user_id"),
-                    field(f, PRODUCT_FIELD).alias("product_id"))
+                    field(f, PRODUCT_FIELD).alias("product_id"), *keep)
             .where(F.col("user_id").isNotNull() & product_ok("product_id")))
 
 

@@ -15,16 +15,27 @@ basket items after the skip, keeping order, and so need h + n + |current| positi
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from shoplens.functions.ordering import dense_positions
 from shoplens.operators.interactions import product_user_counts
+from shoplens.session import stored
 
 HISTORY_RULES = ("skip_top", "exclude_seen")
-# Users whose fixed factor vectors are put inline in one scoring expression.
-INLINE_USERS = 1024
+# Vectors in a block, and users scored at once against a block (128 MB of scores).
+BLOCK_ROWS = 16_384
+SCORED_USERS = 1_024
+# A shared ranking is sent to every task up to this many positions.
+BROADCAST_POSITIONS = 1_000_000
+POSITION_COPIES = 64
 
 
 def popularity_ranking(interactions: DataFrame) -> DataFrame:
@@ -43,9 +54,21 @@ def _positions(first: Column, last: Column) -> Column:
     return F.when(last >= first, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
 
 
-def _match(candidates: DataFrame, ranking: DataFrame, per_user_key: str | None) -> DataFrame:
-    keys = ["position"] if per_user_key is None or per_user_key not in ranking.columns else [per_user_key, "position"]
-    return candidates.join(ranking, keys)
+def _match(candidates: DataFrame, ranking: DataFrame) -> DataFrame:
+    """Products at the candidates' positions.
+
+    All users want the first positions of a shared ranking, so it is sent to the candidates
+    while it is short enough.  A longer one is joined by position, where the users are spread
+    over copies of each of its rows.
+    """
+    if "user_id" in ranking.columns:
+        return candidates.join(ranking, ["user_id", "position"])
+    ranking = stored(ranking, "ranking")
+    if ranking.count() <= BROADCAST_POSITIONS:
+        return candidates.join(F.broadcast(ranking), "position")
+    copies = ranking.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(POSITION_COPIES - 1))))
+    spread = candidates.withColumn("_copy", F.pmod(F.xxhash64(*candidates.columns), F.lit(POSITION_COPIES)).cast("int"))
+    return spread.join(copies, ["position", "_copy"]).drop("_copy")
 
 
 def _first_n(df: DataFrame, group_col: str, n_col: Column | int) -> DataFrame:
@@ -60,7 +83,7 @@ def skip_history(history: DataFrame, ranking: DataFrame, n: int = 3) -> DataFram
     h = F.col("n_products").cast("long")
     candidates = history.select("user_id", h.alias("_h"), F.explode(
         _positions(h + 1, h + F.lit(int(n)))).alias("position"))
-    return (_match(candidates, ranking, "user_id")
+    return (_match(candidates, ranking)
             .select("user_id", (F.col("position") - F.col("_h")).cast("int").alias("rank"),
                     "product_id", F.col("score").cast("double").alias("score")))
 
@@ -71,7 +94,7 @@ def exclude_seen_top_n(history: DataFrame, interactions: DataFrame, ranking: Dat
     h = F.col("n_products").cast("long")
     candidates = history.select("user_id", F.explode(_positions(F.lit(1).cast("long"), h + F.lit(int(n))))
                                 .alias("position"))
-    unseen = _match(candidates, ranking, "user_id").join(
+    unseen = _match(candidates, ranking).join(
         interactions.select("user_id", "product_id"), ["user_id", "product_id"], "left_anti")
     return _first_n(unseen, "user_id", int(n)).select(
         "user_id", "rank", "product_id", F.col("score").cast("double").alias("score"))
@@ -91,7 +114,7 @@ def _answer(requests: DataFrame, ranking: DataFrame, skip: Column) -> DataFrame:
     last = F.col("_skip") + F.col("n").cast("long") + F.col("_c")
     candidates = base.select(*cols).select(
         "*", F.explode(_positions(F.col("_skip") + 1, last)).alias("position"))
-    matched = _match(candidates, ranking, "user_id" if per_user else None)
+    matched = _match(candidates, ranking)
     kept = matched.join(_current_items(base), ["request_id", "product_id"], "left_anti")
     return _first_n(kept, "request_id", F.col("n")).select(
         "request_id", "rank", "product_id", F.col("score").cast("double").alias("score"))
@@ -132,8 +155,8 @@ def model_rankings(model: ALSModel, wanted: DataFrame, user_dictionary: DataFram
     of every other user.
     """
     spark = wanted.sparkSession
-    per_user = (wanted.groupBy("user_id").agg(F.max("k").alias("k"))
-                .join(user_dictionary, "user_id").withColumn("_b", _bucket(F.col("k"))))
+    per_user = stored(wanted.groupBy("user_id").agg(F.max("k").alias("k")).join(user_dictionary, "user_id")
+                      .select("user_idx", _bucket(F.col("k")).alias("_b")), "wanted-users")
     buckets = sorted(r[0] for r in per_user.select("_b").distinct().collect())
     parts = []
     for b in buckets:
@@ -186,9 +209,10 @@ def recommend_for_requests(model: ALSModel, requests: DataFrame, history: DataFr
         raise ValueError("the exclude_seen rule needs the interactions")
     unseen = ranking.join(interactions.select("user_id", "product_id"), ["user_id", "product_id"], "left_anti")
     n_current = F.size(F.coalesce("current_items", F.array().cast("array<string>"))).cast("long")
-    candidates = known.select("request_id", "user_id", "n", "current_items", "n_products", n_current.alias("_c"))
-    matched = candidates.join(unseen, "user_id").where(
-        F.col("position") <= F.col("n_products") + F.col("n").cast("long") + F.col("_c"))
+    # by position as well, so that one user's many requests are spread
+    candidates = known.select("request_id", "user_id", "n", F.explode(_positions(
+        F.lit(1).cast("long"), F.col("n_products") + F.col("n").cast("long") + n_current)).alias("position"))
+    matched = candidates.join(unseen, ["user_id", "position"])
     kept = matched.join(_current_items(known), ["request_id", "product_id"], "left_anti")
     return _first_n(kept, "request_id", F.col("n")).select(
         "request_id", "rank", "product_id", F.col("score").cast("double").alias("score"))
@@ -196,43 +220,58 @@ def recommend_for_requests(model: ALSModel, requests: DataFrame, history: DataFr
 
 # --- fixed factor vectors ---------------------------------------------------
 
-def dot(a: Column, b: Column) -> Column:
-    """Dot product of two float arrays, summed in double precision."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")),
-                       F.lit(0.0).cast("double"), lambda acc, x: acc + x)
-
-
-def top_k_by_score(users: DataFrame, products: DataFrame, k: int = 3, digits: int | None = 6) -> DataFrame:
+def _best_of_block(users: pa.Table, products: pa.Table, k: int, digits: int | None) -> Iterator[pa.Table]:
+    """Each user's k best products within one block, ties to the smaller product id."""
+    products = products.sort_by("id")
+    y = vector_matrix(products["vec"])
+    for start in range(0, users.num_rows, SCORED_USERS):
+        some = users.slice(start, SCORED_USERS)
+        scores = vector_matrix(some["vec"]) @ y.T
+        if digits is not None:
+            scores = np.round(scores, digits)
+        last = np.partition(scores, -k, axis=1)[:, -k] if k < scores.shape[1] else np.full(len(scores), -np.inf)
+        row, col = np.nonzero(scores >= last[:, None])       # with every tie of the last place
+        score = scores[row, col]
+        order = np.lexsort((col, -score, row))
+        row, col, score = row[order], col[order], score[order]
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        kept = place < k
+        yield pa.table({"user_vec": some["id"].take(pa.array(row[kept])), "product_vec": products["id"].take(pa.array(col[kept])),
+                        "score": pa.array(score[kept])})
+
+
+def vector_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long vectors as the rows of a float64 matrix."""
+    flat = np.concatenate([chunk.flatten().to_numpy(zero_copy_only=False) for chunk in vectors.chunks])
+    return flat.astype(np.float64).reshape(len(vectors), -1)
+
+
+def top_k_by_score(users: DataFrame, products: DataFrame, k: int = 3, digits: int | None = 6,
+                   block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Top k products per user by dot product: ``user_vec, rank, product_vec, score``.
 
-    ``users`` and ``products`` have ``id`` and ``vec``.  The user vectors go
-    inline into one expression over the product rows, in groups of at most
-    ``INLINE_USERS``, so scoring is a scan of the products per group; the
-    per-user top k is a window limit, applied partially before its shuffle.
+    ``users`` and ``products`` have ``id`` and ``vec``, without nulls and all of one length.
+    Both are dealt into blocks by a hash of the id.  A task scores one block of users against
+    one block of products and passes on k rows per user, so a vector is copied once per block
+    of the other side and no task or driver holds a whole side.
     """
-    rows = users.select("id", "vec").orderBy("id").toLocalIterator()
-    groups, current = [], []
-    for r in rows:
-        current.append(r)
-        if len(current) == INLINE_USERS:
-            groups.append(current)
-            current = []
-    if current:
-        groups.append(current)
-    spark = products.sparkSession
-    if not groups:
-        return spark.createDataFrame([], "user_vec bigint, rank int, product_vec bigint, score double")
-    scored = None
-    for group in groups:
-        inline = F.array(*[F.struct(F.lit(int(r["id"])).cast("bigint").alias("uid"),
-                                    F.array(*[F.lit(float(x)) for x in r["vec"]]).cast("array<float>").alias("uvec"))
-                           for r in group])
-        part = products.select(F.col("id").alias("product_vec"), F.explode(
-            F.transform(inline, lambda u: F.struct(u["uid"].alias("user_vec"), dot(u["uvec"], F.col("vec")).alias("score"))))
-            .alias("_s")).select("_s.user_vec", "product_vec", "_s.score")
-        scored = part if scored is None else scored.unionByName(part)
-    if digits is not None:
-        scored = scored.withColumn("score", F.round("score", digits))
+    user_blocks, product_blocks = (1 + side.count() // block_rows for side in (users, products))
+
+    def dealt(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
+        return side.select("id", "vec", F.pmod(F.xxhash64("id"), F.lit(own_blocks)).cast("int").alias(own),
+                           F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other))
+
+    def score(left: pa.Table, right: pa.Table) -> pa.Table:
+        if not left.num_rows or not right.num_rows:
+            return result.empty_table()
+        return pa.concat_tables(_best_of_block(left, right, k, digits))
+
+    ids = {"user_vec": users.schema["id"].dataType, "product_vec": products.schema["id"].dataType}
+    schema = T.StructType([T.StructField(name, of) for name, of in ids.items()] + [T.StructField("score", T.DoubleType())])
+    result = to_arrow_schema(schema)
+    best = (dealt(users, "user_block", user_blocks, "product_block", product_blocks).groupBy("user_block", "product_block")
+            .cogroup(dealt(products, "product_block", product_blocks, "user_block", user_blocks).groupBy("user_block", "product_block"))
+            .applyInArrow(score, schema))
     order = Window.partitionBy("user_vec").orderBy(F.desc("score"), F.asc("product_vec"))
-    return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= F.lit(int(k)))
+    return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= F.lit(int(k)))
             .select("user_vec", F.col("rank").cast("int"), "product_vec", "score"))

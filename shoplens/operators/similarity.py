@@ -28,7 +28,7 @@ from shoplens.operators.interactions import product_user_counts, user_product_co
 SPLIT_BROADCAST_ROWS = 2_000_000
 
 
-def _split_counts(interactions: DataFrame, split_products: int) -> DataFrame | None:
+def split_counts(interactions: DataFrame, split_products: int) -> DataFrame | None:
     """Users to split, with their number of sub-keys; None when there are none."""
     heavy = (user_product_counts(interactions)
              .where(F.col("n_products") > F.lit(split_products))
@@ -42,7 +42,7 @@ def _split_counts(interactions: DataFrame, split_products: int) -> DataFrame | N
 def product_pairs(interactions: DataFrame, split_products: int = 2000) -> DataFrame:
     """``user_id, product_a, product_b``: every pair a < b of one user's products, once."""
     v = interactions.select("user_id", "product_id")
-    splits = _split_counts(v, split_products)
+    splits = split_counts(v, split_products)
     if splits is None:
         left = v.select("user_id", F.col("product_id").alias("product_a"))
         right = v.select("user_id", F.col("product_id").alias("product_b"))

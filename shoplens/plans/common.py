@@ -21,14 +21,14 @@ def view_interactions(spark: SparkSession, tables_dir: str, event_type: str = "v
     return distinct_interactions(interactions_from_lines(tracking_lines(spark, tables_dir), event_type))
 
 
-def interactions_sql(marker: str = "ProductDetailPageViewEvent") -> str:
-    """``v(user_id, product_id)``: the distinct interactions of lines with ``marker``."""
-    return f"""marked AS (
+def interactions_sql(marker: str = "ProductDetailPageViewEvent", name: str = "v", condition: str = "true") -> str:
+    """``name(user_id, product_id)``: the distinct interactions of lines with ``marker``."""
+    return f"""{name}_lines AS (
     SELECT string_split(line, ',') AS f FROM tracking_lines
-    WHERE contains(line, '{marker}')
-), v AS (
+    WHERE contains(line, '{marker}') AND {condition}
+), {name} AS (
     SELECT DISTINCT TRY_CAST(f[5] AS BIGINT) AS user_id, f[9] AS product_id
-    FROM marked
+    FROM {name}_lines
     WHERE len(f) >= 15 AND regexp_full_match(f[5], '[0-9]{{1,18}}') AND f[9] <> ''
 )"""
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.config import DEFAULTS, Settings
 from shoplens.operators import dictionary as D
@@ -31,6 +32,16 @@ class FactorBundle:
     def factors(self) -> DataFrame:
         return factor_table(self.model, self.user_dictionary, self.product_dictionary)
 
+    def product_vectors(self) -> DataFrame:
+        """``product_id, features`` of every product the model knows."""
+        return (self.model.itemFactors.join(self.product_dictionary, F.col("id") == F.col("product_idx"))
+                .select("product_id", "features"))
+
+    def user_vectors(self) -> DataFrame:
+        """``user_id, features`` of every user the model was trained on."""
+        return (self.model.userFactors.join(self.user_dictionary, F.col("id") == F.col("user_idx"))
+                .select("user_id", "features"))
+
     def save(self, path: str) -> None:
         path = path.rstrip("/")
         self.model.save(f"{path}/model")

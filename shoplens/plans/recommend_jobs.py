@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from shoplens.config import DEFAULTS, Settings
 from shoplens.operators import ranking as R
 from shoplens.operators.interactions import user_product_counts
+from shoplens.operators.segments import segment_users
+from shoplens.operators.user_vectors import refresh_user_vectors
 from shoplens.plans.common import V_SQL, view_interactions
 from shoplens.plans.export import write_recommendations
+from shoplens.plans.ingest_jobs import run_csv_view_interactions
 from shoplens.plans.model_run import FactorBundle, train_bundle
 from shoplens.session import new_work_dir, stored
 from shoplens.sources.tables import read_table
@@ -54,6 +57,29 @@ def run_recommend_for_requests_exclude_seen(spark: SparkSession, tables_dir: str
                                     rule="exclude_seen", interactions=v)
 
 
+def run_refresh_user_vectors(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Train on the log's views, then take the CSV-loaded views into the user vectors.
+
+    Returns ``side, id, features`` as ``factor_table`` does: the new vectors of the users with
+    fresh views, and the unchanged product vectors of the saved base model.
+    """
+    v = _v(spark, tables_dir)
+    path = new_work_dir(spark, "factor-model")
+    train_bundle(v, settings).save(path)
+    base = FactorBundle.load(spark, path)
+    fresh = stored(run_csv_view_interactions(spark, tables_dir), "fresh-views")
+    history = v.join(fresh.select("user_id").distinct(), "user_id", "left_semi").unionByName(fresh).distinct()
+    products = base.product_vectors()
+    users = refresh_user_vectors(stored(history, "refreshed-histories"), products, settings)
+    return (users.select(F.lit("user").alias("side"), F.col("user_id").cast("string").alias("id"), "features")
+            .unionByName(products.select(F.lit("product").alias("side"), F.col("product_id").alias("id"), "features")))
+
+
+def run_segment_users(spark: SparkSession, tables_dir: str, k: int = 8, settings: Settings = DEFAULTS) -> DataFrame:
+    """Segments of the users by the factor model trained on the log's views."""
+    return segment_users(stored(train_bundle(_v(spark, tables_dir), settings).user_vectors(), "user-vectors"), k)
+
+
 # --- fixed factor models ------------------------------------------------------
 
 def embedding_factors(embeddings: DataFrame, dims: int = 64) -> DataFrame:

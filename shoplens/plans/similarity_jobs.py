@@ -132,6 +132,12 @@ PURCHASE_V_SQL = """v AS (
 PURCHASE_SIMILAR_PRODUCTS_SQL = similar_sql(PURCHASE_V_SQL, 0.001, 3)
 
 
+def valid_calls(calls: DataFrame) -> DataFrame:
+    """The rebuild calls whose neighbour count and support can be used."""
+    return (calls.where((F.col("n_max_sims") >= 1) & F.col("support").between(0.0, 1.0))
+            .select("call_id", "n_max_sims", "support"))
+
+
 def similar_products_per_call(interactions: DataFrame, calls: DataFrame, split_products: int = SPLIT) -> DataFrame:
     """Similar products for each rebuild call's ``n_max_sims`` and ``support``.
 
@@ -140,9 +146,7 @@ def similar_products_per_call(interactions: DataFrame, calls: DataFrame, split_p
     each pair then fans out to the calls it passes, and every call keeps its own
     top n per product.  The call list is a small parameter table.
     """
-    valid = calls.where(F.col("n_max_sims").isNotNull() & F.col("support").isNotNull()
-                        & (F.col("n_max_sims") >= 1) & F.col("support").between(0.0, 1.0))
-    picked = valid.select("call_id", "n_max_sims", "support").collect()
+    picked = valid_calls(calls).collect()
     spark = interactions.sparkSession
     if not picked:
         return spark.createDataFrame([], "call_id bigint, product_id string, rank int, similar_id string, n_users bigint")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from shoplens.plans import call_jobs as calls
 from shoplens.plans import ingest_jobs as ingest
 from shoplens.plans import interaction_jobs as inter
 from shoplens.plans import pattern_jobs as patterns
@@ -50,6 +51,8 @@ CASES = [
     (sim.run_view_similar_products_shared, sim.VIEW_SIMILAR_PRODUCTS_SHARED_SQL, False),
     (sim.run_purchase_similar_products, sim.PURCHASE_SIMILAR_PRODUCTS_SQL, False),
     (sim.run_rebuild_call_sweep, sim.REBUILD_CALL_SWEEP_SQL, False),
+    (calls.run_serve_similar_per_call, calls.SERVE_SIMILAR_PER_CALL_SQL, False),
+    (calls.run_evaluate_rebuild_calls, calls.EVALUATE_REBUILD_CALLS_SQL, False),
     (patterns.run_frequent_itemsets, patterns.FREQUENT_ITEMSETS_SQL, True),
     (patterns.run_association_rules, patterns.ASSOCIATION_RULES_SQL, True),
     (patterns.run_order_itemsets, patterns.ORDER_ITEMSETS_SQL, True),
