@@ -27,7 +27,6 @@ grouped each by its own text.  Columns other than ``doc_id`` and ``text`` are ig
 
 from __future__ import annotations
 
-import zlib
 from functools import cache
 from hashlib import blake2b
 
@@ -37,6 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
+from shoplens.llm.hashing import BASE, mix, pack_counts, unpack_counts
 from shoplens.session import stored
 
 FREQUENT = 8                  # classes from which an n-gram's pairs aren't all listed
@@ -45,7 +45,6 @@ BROADCAST_ROWS = 200_000
 MORE_PIVOTS = 16              # factor from one round of pivots to the next
 FLUSH = 1 << 21               # n-grams gathered by a task before they are dealt out
 POSTING = np.dtype([("ngram", "<u8"), ("class", "<i8"), ("n", "<i4"), ("rank", "<i4")])
-BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 @cache
@@ -57,12 +56,6 @@ def _tables(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return numbers, powers(BASE), powers(inverse)
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def ngram_set(text: str | None, size: int) -> np.ndarray:
     """The sorted distinct hashes of a text's word n-grams."""
     data = np.frombuffer((text or "").encode().lower(), np.uint8)      # bytes: lowers A-Z only
@@ -74,12 +67,12 @@ def ngram_set(text: str | None, size: int) -> np.ndarray:
         return np.empty(0, np.uint64)
     numbers, powers, inverse = _tables(1 << max(16, len(data).bit_length()))
     sums = np.r_[np.uint64(0), np.cumsum(numbers[data] * powers[:len(data)])]
-    words = _mix((sums[ends] - sums[starts]) * inverse[starts])
+    words = mix((sums[ends] - sums[starts]) * inverse[starts])
     width = min(size, len(words))
     joined = np.full(len(words) - width + 1, width, np.uint64)
     for at in range(width):
         joined = joined * BASE + words[at:len(words) - width + 1 + at]
-    return np.unique(_mix(joined))
+    return np.unique(mix(joined))
 
 
 def class_of(ngrams: np.ndarray) -> int:
@@ -106,19 +99,6 @@ def _dealt(buckets: np.ndarray, rows: np.ndarray):
     return buckets[cuts].tolist(), [part.tobytes() for part in np.split(rows, cuts[1:])]
 
 
-def _pack_counts(values: np.ndarray, counts: np.ndarray) -> bytes:
-    """Compress sorted numbers as their differences, byte by byte, with counts up to 255."""
-    steps = np.diff(values, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8)
-    return zlib.compress(steps[:, :5].T.tobytes() + np.minimum(counts, 255).astype(np.uint8).tobytes(), 1)
-
-
-def _unpack_counts(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    columns = np.frombuffer(zlib.decompress(data), np.uint8).reshape(6, -1)
-    steps = np.zeros((columns.shape[1], 8), np.uint8)
-    steps[:, :5] = columns[:5].T
-    return np.cumsum(steps.view("<u8")[:, 0]), columns[5].astype(np.int64)
-
-
 def frequent_ngrams(documents: DataFrame, size: int, n_blocks: int) -> dict[str, np.ndarray]:
     """The most frequent n-grams, by the upper 40 bits of their hash, with their counts.
 
@@ -129,7 +109,7 @@ def frequent_ngrams(documents: DataFrame, size: int, n_blocks: int) -> dict[str,
             values, counts = np.unique(np.concatenate(held), return_counts=True)
             blocks = (values * np.uint64(n_blocks) >> np.uint64(40)).astype(np.int32)
             cuts = np.flatnonzero(np.r_[True, blocks[1:] != blocks[:-1]])
-            parts = [_pack_counts(v, c) for v, c in zip(np.split(values, cuts[1:]), np.split(counts, cuts[1:]))]
+            parts = [pack_counts(v, c) for v, c in zip(np.split(values, cuts[1:]), np.split(counts, cuts[1:]))]
             return pa.RecordBatch.from_pydict({"block": pa.array(blocks[cuts], pa.int32()), "ngrams": parts})
 
         held, n = [], 0
@@ -143,7 +123,7 @@ def frequent_ngrams(documents: DataFrame, size: int, n_blocks: int) -> dict[str,
             yield flush()
 
     def count(table: pa.Table) -> pa.Table:
-        values, held = (np.concatenate(x) for x in zip(*map(_unpack_counts, table.column("ngrams").to_pylist())))
+        values, held = (np.concatenate(x) for x in zip(*map(unpack_counts, table.column("ngrams").to_pylist())))
         order = np.argsort(values)
         values = values[order]
         first = np.flatnonzero(np.r_[True, values[1:] != values[:-1]])

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import (decontamination, html_text, language_id, license_scan, ngram_join, source_mix, token_counts,
-                          token_files, vector_search)
+from shoplens.llm import (collocations, decontamination, html_text, language_id, license_scan, ngram_join, source_mix, token_counts,
+                          token_files, url_filter, vector_search)
 from shoplens.session import new_work_dir
 from shoplens.sources.tables import read_table
 
@@ -67,3 +67,17 @@ def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licence texts and notices found in every document."""
     return license_scan.scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+# Addresses that are allowed or blocked whatever their words.
+URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
+
+
+def run_url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path and verdict of every page's address."""
+    return url_filter.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def run_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language."""
+    return collocations.find_collocations(read_table(spark, tables_dir, "documents"))
