@@ -46,8 +46,9 @@ spam cheap free prize giveaway clickbait replica discount unlimited earn rich pa
 ads ad advert adserver popup tracker track tracking pixel banner affiliate doubleclick
 malware virus phishing crack cracked keygen warez torrent pirated hack hacked stresser
 scam scams fraud fake counterfeit loan loans
+blog forum shop video photo club kids
 """.split()
-# Words of ordinary sites.
+# Words of ordinary sites.  What both kinds use, such as ``blog``, stands in both lists.
 ORDINARY = """
 news blog journal magazine press article archive library museum gallery books reading
 university college school education science research history language wiki encyclopedia docs documentation

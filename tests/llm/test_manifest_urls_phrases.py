@@ -119,7 +119,8 @@ def test_rules_and_words(spark):
 def test_held_out_names():
     """Words of either kind, run together with unseen ones, are told apart by the words that remain."""
     rng = random.Random(2)
-    bad, good = ([w for w in words if len(w) > 3] for words in (url_filter.UNWANTED, url_filter.ORDINARY))
+    bad, good = ([w for w in words if len(w) > 3 and w not in other] for words, other in (
+        (url_filter.UNWANTED, url_filter.ORDINARY), (url_filter.ORDINARY, url_filter.UNWANTED)))
     evidence = url_filter.word_evidence(url_filter.UNWANTED, url_filter.ORDINARY)
     costs = dict.fromkeys(evidence, -math.log(1e-5))
     right = 0
