@@ -36,8 +36,8 @@ SHARDS = 3                  # the local support is a third of min_count
 MOST_LOCAL = 255            # greatest local count that is kept; more shards keep the support below
 BITMAP_BITS = 28            # 32 MB for the candidates of every task
 WORD_BITS = 21              # of a word's number within a task; three of them make a phrase
-GATHERED = 1 << 20          # words of a language that are counted at once
-HELD = 1 << 22              # distinct phrases that a task holds before it passes them on
+GATHERED = 1 << 18          # words of a language that are counted at once
+HELD = 1 << 20              # distinct phrases that a task holds before it passes them on
 SLICE = 1 << 20             # bytes of a text that are split into words at once
 # one byte for each byte of a text: lower case, piece ends as a full stop, tabs as spaces
 BYTES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r\t", b"abcdefghijklmnopqrstuvwxyz......... ")
@@ -98,7 +98,7 @@ class _Phrases:
         self.held += len(keys)
 
     def full(self) -> bool:
-        return self.held >= HELD or len(self.numbers) >= 1 << (WORD_BITS - 1)
+        return self.held >= HELD or len(self.numbers) >= 1 << (WORD_BITS - 2)
 
     def flush(self) -> Iterator[tuple[str, list[bytes], np.ndarray, np.ndarray]]:
         """Languages with their words by number, phrases and counts; starts over afterwards."""
@@ -137,7 +137,10 @@ def _hashes(lang: str, words: list[bytes], keys: np.ndarray) -> np.ndarray:
 
 
 def candidate_bitmap(texts: DataFrame, min_count: int) -> np.ndarray:
-    """Bits of the phrases that are frequent in at least one shard."""
+    """Bits of the phrases that are frequent in at least one shard.
+
+    Those whose hash doesn't reach ``min_count`` over all shards are left out again.
+    """
     shards = max(SHARDS, -(-min_count // MOST_LOCAL))
     local = -(-min_count // shards)
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -156,10 +159,14 @@ def candidate_bitmap(texts: DataFrame, min_count: int) -> np.ndarray:
     def mine(table: pa.Table) -> pa.Table:
         block, shard_of = table.column("block")[0].as_py(), table.column("shard").to_numpy()
         bits = np.zeros(1 << (BITMAP_BITS - block_bits), bool)
+        mined = []
         for shard in np.unique(shard_of):
             packed = table.filter(pa.array(shard_of == shard)).column("phrases").to_pylist()
-            values, counts = _merged(*(np.concatenate(x) for x in zip(*map(unpack_counts, packed))))
-            bits[(values[counts >= local] >> np.uint64(40 - BITMAP_BITS)).astype(np.int64) - (block << (BITMAP_BITS - block_bits))] = True
+            mined.append(_merged(*(np.concatenate(x) for x in zip(*map(unpack_counts, packed)))))
+        values, totals = _merged(*(np.concatenate(x) for x in zip(*mined)))
+        union = np.unique(np.concatenate([phrases[counts >= local] for phrases, counts in mined]))
+        union = union[totals[np.searchsorted(values, union)] >= min(min_count, MOST_LOCAL)]
+        bits[(union >> np.uint64(40 - BITMAP_BITS)).astype(np.int64) - (block << (BITMAP_BITS - block_bits))] = True
         return pa.table({"block": pa.array([block], pa.int32()), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
     found = (texts.mapInArrow(gather, "block int, shard int, phrases binary").groupBy("block")
