@@ -59,6 +59,28 @@ def product_pairs(interactions: DataFrame, split_products: int = 2000) -> DataFr
             .select("user_id", "product_a", "product_b"))
 
 
+def added_pairs(new: DataFrame, old: DataFrame, split_products: int = 2000) -> DataFrame:
+    """The pairs that ``new`` interactions complete, with ``old`` ones or among themselves.
+
+    Both have ``user_id, product_id, first_at`` and share no (user, product).  Returns
+    ``product_a, product_b, completed_at``, a row per user, with the time of the pair's later half.
+    """
+    old = old.join(new.select("user_id").distinct(), "user_id", "left_semi")
+    known = new.withColumn("_new", F.lit(True)).unionByName(old.withColumn("_new", F.lit(False)))
+    splits = split_counts(known, split_products)
+    left = new.select("user_id", F.col("product_id").alias("_p"), F.col("first_at").alias("_p_at"))
+    right = known.select("user_id", F.col("product_id").alias("_q"), F.col("first_at").alias("_q_at"), "_new")
+    keys = ["user_id"]
+    if splits is not None:
+        keys.append("_part")
+        part = F.coalesce("_splits", F.lit(1))
+        left = left.join(splits, "user_id", "left").withColumn("_part", F.pmod(F.xxhash64("_p"), part).cast("int")).drop("_splits")
+        right = right.join(splits, "user_id", "left").withColumn("_part", F.explode(F.sequence(F.lit(0), part - 1))).drop("_splits")
+    return (left.join(right, keys).where(~F.col("_new") | (F.col("_p") < F.col("_q")))
+            .select(F.least("_p", "_q").alias("product_a"), F.greatest("_p", "_q").alias("product_b"),
+                    F.greatest("_p_at", "_q_at").alias("completed_at")))
+
+
 def cooccurrence_counts(pairs: DataFrame) -> DataFrame:
     """``product_a, product_b, n_users`` from per-user pairs."""
     return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_users"))

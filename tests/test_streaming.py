@@ -84,6 +84,78 @@ def test_stream_pairs_and_lists(spark):
         sorted((r.product_id, list(r.sims)) for r in want.collect())
 
 
+# made-up files of three days; the last day completes pairs with earlier views
+DAYS = [(f"trk/events.{i}.tsv", hours, lines) for i, (hours, lines) in enumerate([
+    (0, [_line(1, 1, "A"), _line(2, 1, "B"), _line(3, 2, "A")]), (2, [_line(4, 2, "B"), _line(5, 1, "B")]),
+    (14, [_line(6, 1, "C"), _line(7, 3, "A")]), (15, ["junk,line"]), (40, [_line(8, 3, "B"), _line(9, 1, "A")]), (41, [_line(10, 2, "C")])])]
+
+
+def _pair_totals(lines):
+    pairs = lambda rows: {(r.product_a, r.product_b): r.n_users for r in S.cooccurrence_counts(
+        S.product_pairs(distinct_interactions(interactions_from_lines(rows)))).collect()}
+    last = lines.agg({"arrived_at": "max"}).first()[0]
+    merged = pairs(lines.where(lines.arrived_at < dt.datetime(last.year, last.month, last.day)))
+    return {(pair, n, merged.get(pair, 0)) for pair, n in pairs(lines).items()}
+
+
+@pytest.mark.parametrize("files_per_trigger", [1, 4, 100])
+def test_merged_pair_changes(spark, monkeypatch, files_per_trigger):
+    from shoplens.streaming.pair_totals import PairTotals, stream_pair_totals
+
+    work = new_work_dir(spark, "stream-test")
+    _stage(f"{work}/landing", DAYS)
+    record, stops = PairTotals.record, [1]
+
+    def stop_once(*args):                       # the new totals are written, but not yet in force
+        if stops.pop():
+            stops.append(0)
+            raise RuntimeError("stopped for the test")
+        stops.append(0)
+        record(*args)
+
+    monkeypatch.setattr(PairTotals, "record", stop_once)
+    run = lambda: stream_pair_totals(spark, f"{work}/landing", f"{work}/state", f"{work}/ckpt", files_per_trigger)
+    with pytest.raises(Exception, match="stopped for the test"):
+        run()
+    found = {((r.product_a, r.product_b), r.n_users, r.merged_users) for r in run().collect()}
+    assert found == _pair_totals(read_tracking_files(spark, f"{work}/landing"))
+    _, unmerged = PairTotals(spark, f"{work}/state")._state()
+    assert {r.day for r in unmerged.select("day").distinct().collect()} == {dt.date(2026, 9, 3)}
+
+
+def test_requests_are_answered_during_a_rebuild(spark, monkeypatch):
+    from shoplens.config import Settings
+    from shoplens.plans.rebuild import RunCatalog, rebuild
+    from shoplens.streaming import request_stream as Q
+
+    work, settings = new_work_dir(spark, "serving-test"), Settings(als_rank=2, cooccurrence_support=0.0, min_support=0.5)
+    views = spark.createDataFrame([(u, p) for u in range(8) for p in "ABC" if u % 3 != ord(p) % 3], "user_id bigint, product_id string")
+    rebuild(views.where("user_id < 4"), f"{work}/runs", settings)
+    ask = lambda i: spark.createDataFrame([(i, "recommendation", 1, 2, None, None), (i + 1, "similar", None, None, None, "A")],
+                                          Q.REQUESTS).coalesce(1).write.mode("append").parquet(f"{work}/requests")
+    ask(1)
+    serving = Q.serve_requests(spark, f"{work}/requests", f"{work}/runs", f"{work}/answers", f"{work}/ckpt")
+    record = RunCatalog.record
+
+    def ask_before_it_counts(*args):            # everything is written but the run isn't published
+        ask(3)
+        serving.processAllAvailable()
+        record(*args)
+
+    monkeypatch.setattr(RunCatalog, "record", ask_before_it_counts)
+    try:
+        first = RunCatalog(spark, f"{work}/runs").latest_dir()
+        rebuild(views, f"{work}/runs", settings)
+        second = RunCatalog(spark, f"{work}/runs").latest_dir()
+        ask(5)
+        serving.processAllAvailable()
+    finally:
+        serving.stop()
+    answers = {r.request_id: r for r in Q.read_answers(spark, f"{work}/answers").collect()}
+    assert {i: answers[i].run_id for i in range(1, 7)} == {i: d.rsplit("/", 1)[-1] for i, d in zip(range(1, 7), [first] * 4 + [second] * 2)}
+    assert all(answers[i].products for i in (2, 4, 6)) and len(answers) == 6
+
+
 def test_ingest_new_logs_equals_batch_load(spark):
     store, landing = _twice(spark, lambda l, s, c: L.ingest_new_logs(spark, l, f"{s}/store", c))
     assert _rows(store.current()) == _rows(resolve_log_events(read_tracking_files(spark, landing)))
