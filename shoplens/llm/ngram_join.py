@@ -12,10 +12,11 @@ transpose counts the n-grams that two documents share.  Only part of it is neede
 4. The full sets of the pairs left are intersected, and links are joined to components.
 
 A frequent n-gram (``FREQUENT`` classes or more) isn't multiplied, since that would list all
-pairs of a large group of near copies.  Its classes are compared with a few pivots; a column
-is finished once its classes are in one component, and else goes on with more pivots,
-each of which is then done with.  So a group costs about one comparison per class, and yet
-no link is lost.
+pairs of a large group of near copies.  Its classes are first compared with one pivot, the class
+with the least share of rarer n-grams, which is nearest to what the group has in common.
+Afterwards only classes outside the pivot's component are compared with the rest of the column.
+Where two sets first share an n-gram, what lies beyond it bounds their overlap, and that drops
+nearly all of these pairs.  So a group costs about one comparison per class, and no link is lost.
 
 Words are split at ASCII white space, with A-Z lower-cased.  Texts shorter than ``size``
 words have their whole sequence as their only n-gram.  N-grams are compared by 64-bit hashes.
@@ -32,7 +33,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
@@ -42,7 +43,8 @@ from shoplens.session import stored
 FREQUENT = 8                  # classes from which an n-gram's pairs aren't all listed
 FREQUENT_KEPT = 1_000_000     # most frequent n-grams that are sent to every task
 BROADCAST_ROWS = 200_000
-MORE_PIVOTS = 16              # factor from one round of pivots to the next
+PIECE = 1 << 20               # bytes of a text that are hashed at once
+SETS_SENT = 1 << 18           # n-grams of compared sets in one Arrow batch
 FLUSH = 1 << 21               # n-grams gathered by a task before they are dealt out
 POSTING = np.dtype([("ngram", "<u8"), ("class", "<i8"), ("n", "<i4"), ("rank", "<i4")])
 
@@ -65,9 +67,15 @@ def ngram_set(text: str | None, size: int) -> np.ndarray:
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.empty(0, np.uint64)
-    numbers, powers, inverse = _tables(1 << max(16, len(data).bit_length()))
-    sums = np.r_[np.uint64(0), np.cumsum(numbers[data] * powers[:len(data)])]
-    words = mix((sums[ends] - sums[starts]) * inverse[starts])
+    words = []
+    for at in range(0, len(data), PIECE):                # words that start in one piece
+        own = slice(*np.searchsorted(starts, (at, at + PIECE)))
+        if own.start < own.stop:
+            begin, end = starts[own.start], ends[own.stop - 1]
+            numbers, powers, inverse = _tables(1 << max(16, int(end - begin).bit_length()))
+            sums = np.r_[np.uint64(0), np.cumsum(numbers[data[begin:end]] * powers[:end - begin])]
+            words.append(mix((sums[ends[own] - begin] - sums[starts[own] - begin]) * inverse[starts[own] - begin]))
+    words = np.concatenate(words)
     width = min(size, len(words))
     joined = np.full(len(words) - width + 1, width, np.uint64)
     for at in range(width):
@@ -147,7 +155,7 @@ def frequent_ngrams(documents: DataFrame, size: int, n_blocks: int) -> dict[str,
 def post_ngrams(documents: DataFrame, size: int, percent: int, n_blocks: int) -> DataFrame:
     """Post the first n-grams of every set.
 
-    Rows are either ``block, postings`` (packed, of rare n-grams) or ``ngram, class, n`` (frequent).
+    Rows are either ``block, postings`` (packed, of rare n-grams) or ``ngram, class, n, rank`` (frequent).
     """
     frequent = documents.sparkSession.sparkContext.broadcast(frequent_ngrams(documents, size, n_blocks))
 
@@ -160,10 +168,10 @@ def post_ngrams(documents: DataFrame, size: int, percent: int, n_blocks: int) ->
             names, parts = _dealt((rare["ngram"] % np.uint64(n_blocks)).astype(np.int32), rare) if len(rare) else ([], [])
             nothing = [None] * len(parts)
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.int32()), pa.array(parts, pa.binary()), pa.array(nothing, pa.int64()),
-                                              pa.array(nothing, pa.int64()), pa.array(nothing, pa.int32())], POSTED)
+                                              pa.array(nothing, pa.int64()), pa.array(nothing, pa.int32()), pa.array(nothing, pa.int32())], POSTED)
             nothing = pa.nulls(len(rest))
             yield pa.RecordBatch.from_arrays([nothing.cast(pa.int32()), nothing.cast(pa.binary()), pa.array(rest["ngram"].astype(np.int64)),
-                                              pa.array(rest["class"]), pa.array(rest["n"])], POSTED)
+                                              pa.array(rest["class"]), pa.array(rest["n"]), pa.array(rest["rank"])], POSTED)
 
         held, held_often, n_held = [], [], 0
         for name, ngrams in _sets(batches, size):
@@ -185,10 +193,10 @@ def post_ngrams(documents: DataFrame, size: int, percent: int, n_blocks: int) ->
         if held:
             yield from flush()
 
-    return stored(documents.select("text").mapInArrow(post, "block int, postings binary, ngram long, class long, n int"), "postings")
+    return stored(documents.select("text").mapInArrow(post, "block int, postings binary, ngram long, class long, n int, rank int"), "postings")
 
 
-POSTED = ["block", "postings", "ngram", "class", "n"]
+POSTED = ["block", "postings", "ngram", "class", "n", "rank"]
 
 
 def multiply_blocks(posted: DataFrame, percent: int) -> DataFrame:
@@ -226,25 +234,57 @@ def similar_pairs(documents: DataFrame, classes: DataFrame, pairs: DataFrame, si
         members = F.broadcast(members)
 
     def sets(batches):
+        names, lists, held = [], [], 0
         for batch in batches:
             for name, text in zip(batch.column("class").to_pylist(), batch.column("text")):
                 ngrams = ngram_set(text.as_py(), size)
                 if len(ngrams) and class_of(ngrams) == name:
-                    yield pa.RecordBatch.from_pydict({"class": [name], "ngrams": [ngrams.tobytes()]})
-
-    def compare(batches):
-        for batch in batches:
-            keep = []
-            for one, other in zip(batch.column("ngrams_a"), batch.column("ngrams_b")):
-                one, other = np.frombuffer(one.as_py(), np.uint64), np.frombuffer(other.as_py(), np.uint64)
-                shared = len(np.intersect1d(one, other, assume_unique=True))
-                keep.append(100 * shared >= percent * (len(one) + len(other) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                    names.append(name)
+                    lists.append(ngrams.view(np.int64))
+                    held += len(ngrams)
+                if held >= SETS_SENT:
+                    yield pa.RecordBatch.from_pydict({"class": names, "ngrams": pa.array(lists, pa.list_(pa.int64()))})
+                    names, lists, held = [], [], 0
+        yield pa.RecordBatch.from_pydict({"class": pa.array(names, pa.int64()), "ngrams": pa.array(lists, pa.list_(pa.int64()))})
 
     found = stored(documents.select("doc_id", "text").join(members, "doc_id").select("class", "text")
-                   .mapInArrow(sets, "class long, ngrams binary").dropDuplicates(["class"]), "compared-sets")
+                   .mapInArrow(sets, "class long, ngrams array<long>").dropDuplicates(["class"]), "compared-sets")
     side = lambda name: found.select(F.col("class").alias(name), F.col("ngrams").alias(f"ngrams_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a long, b long")
+    shared = F.size(F.array_intersect("ngrams_a", "ngrams_b")).cast("long")
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .select("a", "b", shared.alias("shared"), (F.size("ngrams_a") + F.size("ngrams_b")).alias("total"))
+            .where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))).select("a", "b"))
+
+
+def can_link(one: str, other: str, percent: int) -> Column:
+    """Whether two sets can be similar enough if the n-gram at their ``rank`` is the first they share."""
+    most = F.least(F.col(f"{one}.n") - F.col(f"{one}.rank"), F.col(f"{other}.n") - F.col(f"{other}.rank")).cast("long")
+    return (100 + percent) * most >= percent * (F.col(f"{one}.n") + F.col(f"{other}.n"))
+
+
+def pivot_pairs(columns: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
+    """Compare every class of a frequent n-gram with its pivot."""
+    return (columns.alias("x").join(pivots.alias("p"), "ngram")
+            .where((F.col("x.class") != F.col("p.class")) & can_link("x", "p", percent))
+            .select(F.col("x.class").alias("a"), F.col("p.class").alias("b")))
+
+
+def remaining_pairs(columns: DataFrame, pivots: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that share a frequent n-gram and can still link.
+
+    At least one of the two is outside the pivot's component.  Such a class is dropped first if it
+    can't link even with a set of the best size that occurs in the column.
+    """
+    labelled = stored(columns.join(roots.withColumnRenamed("node", "class"), "class", "left")
+                      .select("ngram", "class", "n", "rank", F.coalesce("root", "class").alias("root")), "labelled-columns")
+    known = stored(pivots.select("ngram", "class").join(labelled, ["ngram", "class"]).select("ngram", F.col("root").alias("main"))
+                   .join(labelled.groupBy("ngram").agg(F.min("n").alias("least")), "ngram"), "labelled-pivots")
+    left = F.col("n") - F.col("rank")
+    outside = (labelled.join(known, "ngram").where(F.col("root") != F.col("main"))
+               .where((100 + percent) * left.cast("long") >= percent * (F.col("n") + F.greatest("least", left))))
+    return (stored(outside, "outside").alias("x").join(labelled.alias("y"), "ngram")
+            .where((F.col("x.root") != F.col("y.root")) & can_link("x", "y", percent))
+            .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")))
 
 
 def near_duplicates(documents: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
@@ -266,27 +306,12 @@ def near_duplicates(documents: DataFrame, size: int = 4, percent: int = 85) -> D
     classes = summaries.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("least_id"))
     posted = post_ngrams(documents, size, percent, n_blocks)
     pairs = multiply_blocks(posted, percent)
-    columns = posted.where("ngram IS NOT NULL").select("ngram", "class", "n", F.col("class").alias("root")).distinct()
-    roots, pivots = None, 1
-    while True:
-        slot = F.pmod(F.xxhash64("class", F.lit(pivots)), F.lit(pivots))
-        chosen = columns.groupBy("ngram", slot.alias("slot")).agg(F.min_by(F.struct("class", "n", "root"), F.xxhash64("class")).alias("pivot"))
-        chosen = stored(chosen.select("ngram", "pivot"), "pivots")
-        small, large = F.least("n", "pivot.n"), F.greatest("n", "pivot.n")
-        pairs = pairs.unionByName(
-            columns.join(chosen, "ngram").where((F.col("root") != F.col("pivot.root")) & (100 * small.cast("long") >= percent * large))
-            .select(F.col("class").alias("a"), F.col("pivot.class").alias("b")))
-        found = similar_pairs(documents, classes, pairs, size, percent)
-        roots = connected_components(found.unionByName(roots.toDF("a", "b")) if roots else found)
-        # the pivots are done; so are the columns whose classes are all in one component
-        labelled = stored(columns.drop("root").join(roots.withColumnRenamed("node", "class"), "class", "left")
-                          .select("ngram", "class", "n", F.coalesce("root", "class").alias("root")), "labelled-columns")
-        open_columns = labelled.groupBy("ngram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-        columns = stored(labelled.join(open_columns.select("ngram"), "ngram", "left_semi")
-                         .join(chosen.select("ngram", F.col("pivot.class").alias("class")), ["ngram", "class"], "left_anti"), "open-columns")
-        if columns.isEmpty():
-            break
-        pairs, pivots = documents.sparkSession.createDataFrame([], "a long, b long"), pivots * MORE_PIVOTS
+    columns = stored(posted.where("ngram IS NOT NULL").select("ngram", "class", "n", "rank").distinct(), "frequent-columns")
+    nearest = F.min(F.struct((F.col("rank") / F.col("n")).alias("share"), "class", "n", "rank"))
+    pivots = stored(columns.groupBy("ngram").agg(nearest.alias("pivot")).select("ngram", "pivot.class", "pivot.n", "pivot.rank"), "pivots")
+    found = stored(similar_pairs(documents, classes, pairs.unionByName(pivot_pairs(columns, pivots, percent)), size, percent), "links")
+    rest = similar_pairs(documents, classes, remaining_pairs(columns, pivots, connected_components(found), percent), size, percent)
+    roots = connected_components(found.unionByName(rest))
 
     named = (classes.join(roots.withColumnRenamed("node", "class"), "class", "left")
              .select("class", "least_id", F.coalesce("root", "class").alias("root")))
