@@ -134,18 +134,25 @@ def predict_language(documents: DataFrame, prototypes: dict[str, np.ndarray]) ->
     return documents.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
-def keep_languages(documents: DataFrame, prototypes: dict[str, np.ndarray], least_score: float = 0.05) -> DataFrame:
+def keep_languages(documents: DataFrame, prototypes: dict[str, np.ndarray], least_score: float = 0.1, short: int = 80) -> DataFrame:
     """Keep the rows whose text is in one of the known languages.
 
-    Texts without letters go, and those that no prototype resembles more than chance would.
+    Texts without letters go, and those that no prototype resembles more than chance would: the
+    cosine with an unrelated profile has a standard deviation of 0.03.  A text of fewer than
+    ``short`` characters has too few trigrams to tell and stays.  Without prototypes all rows stay.
     """
-    table = np.stack([*prototypes.values()]) if prototypes else np.zeros((1, DIMENSIONS), np.float32)
+    if not prototypes:
+        return documents
+    table = np.stack([*prototypes.values()])
 
     def keep(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, BLOCK):
                 part = batch.slice(at, BLOCK)
-                yield part.filter(pa.array((profiles(part.column("text").to_pylist()) @ table.T).max(axis=1) >= least_score))
+                texts = part.column("text").to_pylist()
+                rows = profiles(texts)
+                brief = np.array([len(text or "") < short for text in texts])
+                yield part.filter(pa.array(rows.any(axis=1) & (brief | ((rows @ table.T).max(axis=1) >= least_score))))
 
     return documents.mapInArrow(keep, documents.schema)
 

@@ -25,6 +25,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import cache
 
 import numpy as np
@@ -36,10 +37,11 @@ BLOCK = 128
 HEAD = 6
 PACKED_SHARE = 0.9
 SHARD_DOCUMENTS = 512
-CACHED = 1_000_000      # chunks kept per worker
+CACHED = 800_000        # chunks of the newer half of a worker's cache
 
 # What the tokenizer splits off before it merges, as far as it is plain: words, marks and
 # single line ends.  Chunks with anything else go through the library's whole encoding.
+WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:;=?@\[-`{-~]*)")         # a word, perhaps with marks after it
 PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]+|[!-&(-/:;=?@\[-`{-~]+|\n(?=\S)")
 
 SHARDS = ("part int, shard int, n_ids long, first_doc long, doc_ids array<long>, doc_ids_count array<int>, "
@@ -122,27 +124,41 @@ class Encoder:
         self.cuts = (layout["normalizer"] is None and (layout["pre_tokenizer"] or {}).get("type") == "ByteLevel"
                      and not any(" " in t["content"] or "<" not in t["content"] or t["lstrip"] or t["rstrip"]
                                  for t in layout["added_tokens"]))
+        # recently used chunks, and those before them; a full cache gives up the older half
         self.known: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
         self.pieces: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _piece(self, piece: str) -> bytes:
+    def _merge(self, piece: str) -> bytes:
         """The ids of one plain piece, merged by the library's model."""
+        if piece.isascii():
+            marked = piece.replace(" ", "Ġ").replace("\n", "Ċ")
+        else:
+            marked = piece.encode().decode("latin-1").translate(_byte_marks())
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(marked)]).tobytes()
+
+    def _piece(self, piece: str) -> bytes:
         found = self.pieces.get(piece)
         if found is None:
-            found = np.array([t.id for t in self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(_byte_marks()))],
-                             "<u4").tobytes()
             if len(self.pieces) >= CACHED:
                 self.pieces.clear()
-            self.pieces[piece] = found
+            found = self.pieces[piece] = self._merge(piece)
         return found
 
     def _learn(self, chunks: list[str]) -> None:
         """Encode new chunks, each as it stands after a space."""
-        piece, rest = self._piece, []
+        piece, known, rest = self._piece, self.known, []
         for chunk in chunks:
+            if plain := WORD.fullmatch(chunk):
+                word, marks = plain.groups()
+                if word not in known:
+                    known[word] = self._merge(" " + word)
+                if marks:
+                    known[chunk] = known[word] + piece(marks)
+                continue
             pieces = PLAIN.findall(chunk)
             if pieces and pieces[0][0] != "\n" and "".join(pieces) == chunk:
                 pieces[0] = " " + pieces[0]
@@ -165,8 +181,10 @@ class Encoder:
         used = set().union(*rests)
         new = [c for c in used if c not in self.known]
         if len(self.known) + len(new) > CACHED:
-            self.known.clear()
-            new = [*used]
+            self.known, self.older, new = {}, self.known, [*used]
+        older = self.older
+        self.known.update((c, older[c]) for c in new if c in older)
+        new = [c for c in new if c not in older]
         if new:
             self._learn(new)
         out = []

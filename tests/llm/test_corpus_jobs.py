@@ -312,3 +312,13 @@ def test_components_equal_union_find(spark, monkeypatch, links, broadcast_links)
         parent[max(a, b)] = min(a, b)
     found = components.connected_components(spark.createDataFrame(links, "a long, b long"))
     assert sorted(map(tuple, found.collect())) == sorted((node, find(node)) for node in parent if find(node) != node)
+
+
+def test_short_and_unlabelled_texts_stay(spark):
+    rng = random.Random(7)
+    table = documents(spark, [(i, prose(rng, 60)) for i in range(30)]).withColumn("lang", F.lit("xx"))
+    learned = language_id.train_prototypes(table)
+    foreign = "".join(rng.choices("αβγδεζηθικλμ ", k=600))
+    asked = documents(spark, [(1, prose(rng, 1)), (2, prose(rng, 40)), (3, foreign), (4, "12 34"), (5, None)])
+    assert {r.doc_id for r in language_id.keep_languages(asked, learned).collect()} == {1, 2}
+    assert language_id.keep_languages(asked, {}).count() == 5
