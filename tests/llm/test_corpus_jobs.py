@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -243,6 +244,37 @@ def test_archive_records_refer_to_their_response(spark):
     assert "source-header-server: x\r\n" in fields and web_archive.digest(PAGE.encode()) in fields
 
 
+def chunked(body: bytes, size: int) -> bytes:
+    return b"".join(b"%x;note=1\r\n%s\r\n" % (len(body[i:i + size]), body[i:i + size]) for i in range(0, len(body), size)) + b"0\r\n\r\n"
+
+
+# Responses made up for the test: headers, body as sent, and the text wanted.
+BODY = PAGE.encode()
+RAW_DEFLATE = zlib.compressobj(wbits=-15)
+RESPONSES = [
+    ("Content-Type: text/html\r\nContent-Encoding: gzip", gzip.compress(BODY), PAGE_TEXT),
+    ("Transfer-Encoding: chunked", chunked(BODY, 50), PAGE_TEXT),
+    ("transfer-encoding: Chunked\r\ncontent-encoding: x-gzip", chunked(gzip.compress(BODY[:90]) + gzip.compress(BODY[90:]), 70), PAGE_TEXT),
+    ("Content-Encoding: deflate", zlib.compress(BODY), PAGE_TEXT),
+    ("Content-Encoding: deflate", RAW_DEFLATE.compress(BODY) + RAW_DEFLATE.flush(), PAGE_TEXT),
+    ("Transfer-Encoding: chunked\r\nContent-Encoding: gzip", BODY, PAGE_TEXT),             # decoded before it was archived
+    ("Transfer-Encoding: chunked", b"20\r\n<p>A sentence that was cut", "A sentence that was cut"),
+    ("Content-Type: image/png", b"\x89PNG\r\n\x1a\n<p>no text</p>", ""),
+    ("Content-Encoding: br", b"\x0b\x02\x80", ""),
+    ("Content-Type: Text/HTML; Charset='latin-1'; x=y", "<p>caf\u00e9 au lait</p>".encode("latin-1"), "caf\u00e9 au lait"),
+    ("Content-Type: application/xhtml+xml; charset=none-such", b"<p>plain words</p>", "plain words"),
+]
+
+
+def test_archived_bodies_are_decoded(spark):
+    rows = [(f"urn:{i}", "http://a/", None, f"HTTP/1.1 200 OK\r\n{headers}\r\n\r\n".encode() + body) for i, (headers, body, _) in enumerate(RESPONSES)]
+    found = web_archive.derive_records(spark.createDataFrame(rows, "record_id string, target_uri string, date string, block binary"))
+    texts = {r.source_id: web_archive.read_record(bytes(r.record))[1].decode() for r in found.where("record_type = 'conversion'").collect()}
+    assert texts == {f"urn:{i}": text for i, (_, _, text) in enumerate(RESPONSES)}
+    digests = {r.source_id: r.source_digest for r in found.collect()}
+    assert digests["urn:1"] == web_archive.digest(BODY) and digests["urn:0"] == web_archive.digest(RESPONSES[0][1])
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(13)
     vectors = rng.normal(size=(300, 8)).astype(np.float32)
