@@ -9,6 +9,7 @@ from shoplens.plans import ingest_jobs as ingest
 from shoplens.plans import interaction_jobs as inter
 from shoplens.plans import pattern_jobs as patterns
 from shoplens.plans import recommend_jobs as recs
+from shoplens.plans import related_jobs as related
 from shoplens.plans import run_jobs as runs
 from shoplens.plans import similarity_jobs as sim
 from tests.oracle import assert_same
@@ -53,6 +54,8 @@ CASES = [
     (sim.run_rebuild_call_sweep, sim.REBUILD_CALL_SWEEP_SQL, False),
     (calls.run_serve_similar_per_call, calls.SERVE_SIMILAR_PER_CALL_SQL, False),
     (calls.run_evaluate_rebuild_calls, calls.EVALUATE_REBUILD_CALLS_SQL, False),
+    (related.run_carted_by_viewers, related.CARTED_BY_VIEWERS_SQL, False),
+    (related.run_recommend_for_newcomers, related.RECOMMEND_FOR_NEWCOMERS_SQL, False),
     (patterns.run_frequent_itemsets, patterns.FREQUENT_ITEMSETS_SQL, True),
     (patterns.run_association_rules, patterns.ASSOCIATION_RULES_SQL, True),
     (patterns.run_order_itemsets, patterns.ORDER_ITEMSETS_SQL, True),
