@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.config import DEFAULTS, Settings
 from shoplens.operators import ranking as R
+from shoplens.operators.audiences import find_audiences
 from shoplens.operators.interactions import user_product_counts
 from shoplens.operators.segments import segment_users
 from shoplens.operators.user_vectors import refresh_user_vectors
@@ -80,6 +81,13 @@ def run_segment_users(spark: SparkSession, tables_dir: str, k: int = 8, settings
     return segment_users(stored(train_bundle(_v(spark, tables_dir), settings).user_vectors(), "user-vectors"), k)
 
 
+def run_find_product_audiences(spark: SparkSession, tables_dir: str, n: int = 100, settings: Settings = DEFAULTS) -> DataFrame:
+    """For every viewed product, the users most likely to want it who haven't viewed it."""
+    v = _v(spark, tables_dir)
+    b = train_bundle(v, settings)
+    return find_audiences(stored(b.user_vectors(), "user-vectors"), stored(b.product_vectors(), "product-vectors"), v, n)
+
+
 # --- fixed factor models ------------------------------------------------------
 
 def embedding_factors(embeddings: DataFrame, dims: int = 64) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplens.config import Settings
 from shoplens.operators import ranking as R
+from shoplens.operators.audiences import find_audiences
 from shoplens.operators.segments import segment_users
 from shoplens.operators.user_vectors import refresh_user_vectors
 
@@ -119,3 +120,21 @@ def test_jobs_over_the_log(spark, sf0001):
     rows = run_segment_users(spark, sf0001).collect()
     assert sorted(r.user_id for r in rows) == sorted(views)
     assert_segments(rows, 8)
+
+
+@pytest.mark.parametrize("n, blocks", [(7, (50, 6)), (7, (1000, 1000)), (500, (50, 6))])
+def test_audiences_equal_brute_force(spark, n, blocks):
+    rng = np.random.default_rng(23)
+    x, y = rng.normal(size=(120, 5)).astype(np.float32), rng.normal(size=(20, 5)).astype(np.float32)
+    views = {(int(u), int(p)) for u, p in zip(rng.integers(0, 120, 500), rng.integers(0, 19, 500))} | {(u, 19) for u in range(120)}
+    users = spark.createDataFrame([(u, v.tolist()) for u, v in enumerate(x)], "user_id long, features array<float>")
+    products = spark.createDataFrame([(f"p{p}", v.tolist()) for p, v in enumerate(y)], "product_id string, features array<float>")
+    seen = spark.createDataFrame([(u, f"p{p}") for u, p in views], "user_id long, product_id string")
+    found = {(r.product_id, r.rank): (r.user_id, round(r.score, 9)) for r in find_audiences(users, products, seen, n, *blocks).collect()}
+    scores = y.astype(float) @ x.astype(float).T
+    wanted = {}
+    for p in range(20):
+        best = [u for u in np.argsort(-scores[p]) if (u, p) not in views][:n]
+        wanted |= {(f"p{p}", rank): (u, round(scores[p, u], 9)) for rank, u in enumerate(best, 1)}
+    assert found == wanted and not any(p == "p19" for p, _ in found)
+    assert find_audiences(users.limit(0), products, seen.limit(0), n).count() == 0
