@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.worker_cache import release
+
 UNDETERMINED = "und"
 DIMENSIONS = 1024
 LETTERS = 252          # letter classes; class 0 is the separator
@@ -76,6 +78,7 @@ def profiles(texts: list[str | None]) -> np.ndarray:
 
 def _bundles(batches):
     """Sum the profiles of each language within every batch."""
+    release()
     for batch in batches:
         langs = np.array(batch.column("lang").to_pylist(), object)
         texts = batch.column("text").to_pylist()

@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
 from shoplens.llm.hashing import BASE, mix, pack_counts, unpack_counts
+from shoplens.llm.worker_cache import release
 from shoplens.session import stored
 
 FREQUENT = 8                  # classes from which an n-gram's pairs aren't all listed
@@ -90,6 +91,7 @@ def class_of(ngrams: np.ndarray) -> int:
 
 def _sets(batches, size: int):
     """The distinct non-empty n-gram sets of a task, with their class."""
+    release()
     seen = set()
     for batch in batches:
         for text in batch.column("text"):
@@ -234,6 +236,7 @@ def similar_pairs(documents: DataFrame, classes: DataFrame, pairs: DataFrame, si
         members = F.broadcast(members)
 
     def sets(batches):
+        release()
         names, lists, held = [], [], 0
         for batch in batches:
             for name, text in zip(batch.column("class").to_pylist(), batch.column("text")):
@@ -296,6 +299,7 @@ def near_duplicates(documents: DataFrame, size: int = 4, percent: int = 85) -> D
     n_blocks = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def summarise(batches):
+        release()
         for batch in batches:
             sets = [ngram_set(text.as_py(), size) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(

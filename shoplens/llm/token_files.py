@@ -33,6 +33,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplens.llm.worker_cache import keep
+
 BLOCK = 128
 HEAD = 6
 PACKED_SHARE = 0.9
@@ -195,11 +197,6 @@ class Encoder:
         return out
 
 
-@cache
-def _encoder(tokenizer_file: str) -> Encoder:
-    return Encoder(tokenizer_file)
-
-
 def write_token_files(documents: DataFrame, tokenizer_file: str, path: str, end_id: int = 0) -> None:
     """Encode every text and write the shards to the new folder ``path``.
 
@@ -208,7 +205,8 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, path: str, end_
     def encode(batches):
         from pyspark import TaskContext
 
-        encoder, part, shard = _encoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder = keep(("encoder", tokenizer_file), lambda: Encoder(tokenizer_file))
+        part, shard = TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, SHARD_DOCUMENTS):
