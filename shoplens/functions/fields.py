@@ -6,6 +6,8 @@ inside double quotes still splits.  Fields are numbered from 1.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -86,6 +88,12 @@ def parse_user(user) -> Column:
     return F.when(user_digits_ok(user), user.try_cast("bigint"))
 
 
+def names_user(user, user_ids: Iterable[int]) -> Column:
+    """True when the text is one of these ids: spaces around it and leading zeros don't matter."""
+    digits = F.regexp_replace(F.trim(col_of(user)), "^0+(?=[0-9])", "")
+    return digits.isin([str(i) for i in user_ids])
+
+
 def product_ok(product) -> Column:
     """A product code is kept exactly as written, but must be non-empty."""
     product = col_of(product)

@@ -86,7 +86,11 @@ class EventStore:
 
     def write_loaded(self, names: DataFrame, source: str, batch: str) -> None:
         """Record the files or loads (``name, stored_at``) that a batch takes in."""
-        self._write(names.select(F.lit(source).alias("source"), F.col("name").cast("string"), "stored_at"), "loaded", batch)
+        self.write_ledger(names.select(F.lit(source).alias("source"), F.col("name").cast("string"), "stored_at"), batch)
+
+    def write_ledger(self, entries: DataFrame, batch: str) -> None:
+        """Record files and loads of any source: ``source, name, stored_at``."""
+        self._write(entries.select("source", "name", "stored_at"), "loaded", batch)
 
     def commit(self, batch: str, event_types: list[str], replaces: dict[str, list[str]] | None = None) -> None:
         """Make a batch count, as the last step of its load.
@@ -110,6 +114,10 @@ class EventStore:
         return (self._committed("loaded", LOADED).where(F.col("source") == F.lit(source))
                 .groupBy("name").agg(F.min("batch").alias("batch")))
 
+    def ledger(self) -> DataFrame:
+        """All files and loads taken in so far: ``source, name, stored_at``."""
+        return self._committed("loaded", LOADED).groupBy("source", "name").agg(F.max("stored_at").alias("stored_at"))
+
     def archived_lines(self) -> DataFrame:
         """The raw lines of every log file taken in, each file once."""
         files = self.loaded(LOG).withColumnRenamed("name", "drop_name")
@@ -142,15 +150,25 @@ class EventStore:
             counts = counts | ((F.col("event_type") == F.lit(name)) & F.col("batch").isin(batches))
         return events.where(counts)
 
-    def in_force(self, event_type: str | None = None) -> DataFrame:
-        """The tables as they stand, one row per (event_type, event_key), with the row's source."""
+    def _versions(self, event_type: str | None) -> DataFrame:
+        """Per key the latest row of each source, ``_log`` and ``_csv``, and the one in force, ``_v``."""
         best = (self.rows(event_type).groupBy("event_type", "event_key")
                 .agg(latest_version(F.col("source") == F.lit(LOG)).alias("_log"),
                      latest_version(F.col("source") == F.lit(CSV)).alias("_csv")))
         log_wins = F.col("_csv").isNull() | F.coalesce(F.col("_log.stored_at") > F.col("_csv.stored_at"), F.lit(False))
-        return (best.select("event_type", "event_key", F.when(log_wins, F.col("_log")).otherwise(F.col("_csv")).alias("_v"),
-                            F.when(log_wins, F.lit(LOG)).otherwise(F.lit(CSV)).alias("source"))
-                .select("event_type", "event_key", *[f"_v.{c}" for c in VALUE_COLUMNS], "source"))
+        return best.select("*", F.when(log_wins, F.col("_log")).otherwise(F.col("_csv")).alias("_v"),
+                           F.when(log_wins, F.lit(LOG)).otherwise(F.lit(CSV)).alias("source"))
+
+    def in_force(self, event_type: str | None = None) -> DataFrame:
+        """The tables as they stand, one row per (event_type, event_key), with the row's source."""
+        return self._versions(event_type).select("event_type", "event_key", *[f"_v.{c}" for c in VALUE_COLUMNS], "source")
+
+    def latest_rows(self, event_type: str | None = None) -> DataFrame:
+        """Each key's latest row of either source, with ``user_in_force``: the user of the row that counts."""
+        versions = self._versions(event_type).select("event_type", "event_key", F.col("_v.user_id").alias("user_in_force"), F.explode(F.array(
+            F.struct(F.lit(LOG).alias("source"), F.col("_log").alias("row")), F.struct(F.lit(CSV).alias("source"), F.col("_csv").alias("row")))).alias("_s"))
+        return (versions.where(F.col("_s.row").isNotNull())
+                .select("event_type", "event_key", "user_in_force", "_s.source", "_s.row.*"))
 
     def current(self, event_type: str | None = None) -> DataFrame:
         """The tables as they stand: ``event_type, event_key, user_id, product_id, c_id``."""
@@ -168,7 +186,6 @@ class EventStore:
         """
         live = self.live_batches(event_type)
         batch = self.new_batch()
-        self.write_events(self.rows(event_type).groupBy("event_type", "event_key", "source")
-                          .agg(latest_version().alias("_v")).select("event_type", "event_key", "source", "_v.*"), batch)
+        self.write_events(self.latest_rows(event_type), batch)
         self.commit(batch, [event_type], live)
         return batch

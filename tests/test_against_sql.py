@@ -75,6 +75,7 @@ SLOW = [
     (runs.run_rebuild, runs.REBUILD_SQL, False),
     (runs.run_demo_refresh_rebuild, runs.DEMO_REFRESH_REBUILD_SQL, False),
     (runs.run_serve_similar_requests, runs.SERVE_SIMILAR_REQUESTS_SQL, False),
+    (runs.run_erase_users, runs.ERASE_USERS_SQL, False),
 ]
 
 
