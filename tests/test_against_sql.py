@@ -94,6 +94,10 @@ def test_runs_sf0001(spark, sf0001, job, sql, set_arrays):
     assert_same(job(spark, sf0001), sf0001, sql, set_arrays=set_arrays)
 
 
+def test_erased_users_odd_rows(spark, odd):
+    assert_same(runs.run_erase_users(spark, odd), odd, runs.ERASE_USERS_SQL)
+
+
 def test_text_outputs(spark, sf001):
     """Written itemset and rule lines equal their statements once codes are sorted in brackets."""
     from pyspark.sql import functions as F
