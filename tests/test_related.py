@@ -7,6 +7,7 @@ import pytest
 from shoplens.config import Settings
 from shoplens.operators import related
 from shoplens.plans import evaluation_jobs as evaluation
+from shoplens.session import stored
 from tests.oracle import rows_of_spark, rows_of_sql
 
 VIEWS = [(1, "a"), (1, "b"), (2, "a"), (2, "b"), (2, "c"), (3, "a"), (3, "c"), (4, "d"), (5, "e"), (5, "a")]
@@ -42,3 +43,24 @@ def test_measuring_needs_earlier_views(spark):
     nothing = spark.createDataFrame([], "user_id long, product_id string")
     with pytest.raises(ValueError, match="no views before the split"):
         evaluation.evaluate_recommendations(nothing, nothing)
+
+
+def test_a_bestseller_in_many_baskets_lists_only_its_first_products(spark, monkeypatch):
+    # made-up views: everyone viewed p000, which is so related to all other products
+    views = [(u, f"p{p:03d}") for u in range(300) for p in {0, 1 + u, 1 + u // 2, 1 + u % 7}]
+    baskets = [["p000", f"p{b:03d}"] for b in range(1, 41)] + [["p000", "p001", "p002"], ["p000"]]
+    kept = {}
+    monkeypatch.setattr(related, "stored", lambda rows, name: kept.setdefault(name, stored(rows, name)))
+    frame = spark.createDataFrame(views, "user_id long, product_id string")
+    table = spark.createDataFrame([(i, None, 4, b) for i, b in enumerate(baskets)], "request_id long, user_id long, n int, current_items array<string>")
+    found = {(r.request_id, r["rank"]): (r.product_id, r.score) for r in related.recommend_for_newcomers(table, frame).collect()}
+
+    of_user, viewers = {}, {}
+    for user, product in views:
+        of_user.setdefault(user, set()).add(product)
+        viewers.setdefault(product, set()).add(user)
+    for i, basket in enumerate(baskets):
+        score = {p: sum(len(viewers[p] & viewers[b]) for b in basket) for p in viewers if p not in basket}
+        best = sorted(score, key=lambda p: (-score[p], -len(viewers[p]), p))[:4]
+        assert [found[i, rank] for rank in range(1, 5)] == [(p, score[p]) for p in best]
+    assert "basket_id" in kept["scored-products"].columns       # numbers travel, not whole baskets
