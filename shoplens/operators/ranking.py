@@ -30,9 +30,15 @@ from shoplens.operators.interactions import product_user_counts
 from shoplens.session import stored
 
 HISTORY_RULES = ("skip_top", "exclude_seen")
-# Vectors in a block, and users scored at once against a block (128 MB of scores).
+# Vectors in a block, and users and products scored at once (8 MB of scores).
 BLOCK_ROWS = 16_384
-SCORED_USERS = 1_024
+SCORED_USERS = 256
+SCORED_PRODUCTS = 4_096
+# Most users and products in a block of a factor model's vectors, which are short.  Every
+# block of users is sent all products, so there are few: so many while they stay small.
+MODEL_USERS = 131_072
+MODEL_PRODUCTS = 262_144
+MODEL_BLOCKS = 16
 # A shared ranking is sent to every task up to this many positions.
 BROADCAST_POSITIONS = 1_000_000
 POSITION_COPIES = 64
@@ -140,39 +146,24 @@ def answer_requests(requests: DataFrame, history: DataFrame, ranking: DataFrame)
 
 # --- factor-model rankings -------------------------------------------------
 
-def _bucket(k: Column) -> Column:
-    """Smallest power of two at least k (k >= 1)."""
-    return F.pow(F.lit(2), F.ceil(F.log2(F.greatest(k, F.lit(1)).cast("double")))).cast("int")
-
-
 def model_rankings(model: ALSModel, wanted: DataFrame, user_dictionary: DataFrame,
                    product_dictionary: DataFrame) -> DataFrame:
     """Per-user ranking prefixes from a factor model: ``user_id, position, product_id, score``.
 
     ``wanted`` holds ``user_id`` and ``k``, the number of top products each user
-    needs.  Users are grouped by k rounded up to a power of two and each group is
-    scored by MLlib's blocked top-k, so one user's large k does not raise the cost
-    of every other user.
+    needs.  All users are scored in one pass, each keeping its own k products, so one
+    user's large k does not raise the cost of every other user.
     """
-    spark = wanted.sparkSession
-    per_user = stored(wanted.groupBy("user_id").agg(F.max("k").alias("k")).join(user_dictionary, "user_id")
-                      .select("user_idx", _bucket(F.col("k")).alias("_b")), "wanted-users")
-    buckets = sorted(r[0] for r in per_user.select("_b").distinct().collect())
-    parts = []
-    for b in buckets:
-        subset = per_user.where(F.col("_b") == F.lit(b)).select("user_idx")
-        recs = model.recommendForUserSubset(subset, int(b))
-        parts.append(recs.select("user_idx", F.posexplode("recommendations").alias("_pos", "_r")))
-    if not parts:
-        return spark.createDataFrame([], "user_id bigint, position bigint, product_id string, score double")
-    ranked = parts[0]
-    for p in parts[1:]:
-        ranked = ranked.unionByName(p)
-    return (ranked.select("user_idx", (F.col("_pos") + 1).cast("long").alias("position"),
-                          F.col("_r.product_idx").alias("product_idx"),
-                          F.col("_r.rating").cast("double").alias("score"))
-            .join(user_dictionary, "user_idx").join(product_dictionary, "product_idx")
-            .select("user_id", "position", "product_id", "score"))
+    ks = wanted.groupBy("user_id").agg(F.max("k").alias("k")).join(user_dictionary, "user_id")
+    users = stored(model.userFactors.join(ks, F.col("id") == F.col("user_idx"))
+                   .select(F.col("user_id").alias("id"), F.col("features").alias("vec"), "k"), "wanted-users")
+    products = stored(model.itemFactors.join(product_dictionary, F.col("id") == F.col("product_idx"))
+                      .select(F.col("product_id").alias("id"), F.col("features").alias("vec")), "product-vectors")
+    n_users = users.count()
+    user_blocks = max(1 + n_users // MODEL_USERS, min(MODEL_BLOCKS, 1 + n_users // SCORED_USERS))
+    return (_best_products(users, products, user_blocks, 1 + products.count() // MODEL_PRODUCTS)
+            .select(F.col("user_vec").alias("user_id"), F.col("rank").cast("long").alias("position"),
+                    F.col("product_vec").alias("product_id"), "score"))
 
 
 def recommend_all(model: ALSModel, history: DataFrame, interactions: DataFrame,
@@ -220,24 +211,37 @@ def recommend_for_requests(model: ALSModel, requests: DataFrame, history: DataFr
 
 # --- fixed factor vectors ---------------------------------------------------
 
-def _best_of_block(users: pa.Table, products: pa.Table, k: int, digits: int | None) -> Iterator[pa.Table]:
-    """Each user's k best products within one block, ties to the smaller product id."""
+def _best_of_block(users: pa.Table, products: pa.Table, digits: int | None) -> Iterator[pa.Table]:
+    """Each user's ``k`` best products within one block, ties to the smaller product id.
+
+    A score is looked at again only if it reaches the user's k-th best of the products before.
+    """
     products = products.sort_by("id")
+    users = users.sort_by("k")              # those scored together want about as many
     y = vector_matrix(products["vec"])
     for start in range(0, users.num_rows, SCORED_USERS):
         some = users.slice(start, SCORED_USERS)
-        scores = vector_matrix(some["vec"]) @ y.T
-        if digits is not None:
-            scores = np.round(scores, digits)
-        last = np.partition(scores, -k, axis=1)[:, -k] if k < scores.shape[1] else np.full(len(scores), -np.inf)
-        row, col = np.nonzero(scores >= last[:, None])       # with every tie of the last place
-        score = scores[row, col]
-        order = np.lexsort((col, -score, row))
-        row, col, score = row[order], col[order], score[order]
-        place = np.arange(len(row)) - np.searchsorted(row, row)
-        kept = place < k
-        yield pa.table({"user_vec": some["id"].take(pa.array(row[kept])), "product_vec": products["id"].take(pa.array(col[kept])),
-                        "score": pa.array(score[kept])})
+        x, k = vector_matrix(some["vec"]), some["k"].to_numpy()
+        least = np.full(len(x), -np.inf)
+        row, col, score = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        for first in range(0, len(y), SCORED_PRODUCTS):
+            scores = x @ y[first:first + SCORED_PRODUCTS].T
+            if digits is not None:
+                scores = np.round(scores, digits)
+            if first == 0 and k.max() < scores.shape[1]:
+                least = np.partition(scores, -k.max(), axis=1)[:, -k.max()]
+            new_row, new_col = np.nonzero(scores >= least[:, None])       # with every tie of the last place
+            row, col = np.concatenate([row, new_row]), np.concatenate([col, new_col + first])
+            score = np.concatenate([score, scores[new_row, new_col]])
+            order = np.lexsort((col, -score, row))
+            row, col, score = row[order], col[order], score[order]
+            place = np.arange(len(row)) - np.searchsorted(row, row)
+            last = place == k[row] - 1
+            least[row[last]] = score[last]
+            kept = place < k[row]
+            row, col, score = row[kept], col[kept], score[kept]
+        yield pa.table({"user_vec": some["id"].take(pa.array(row)), "product_vec": products["id"].take(pa.array(col)),
+                        "score": pa.array(score), "k": pa.array(k[row])})
 
 
 def vector_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -256,22 +260,30 @@ def top_k_by_score(users: DataFrame, products: DataFrame, k: int = 3, digits: in
     of the other side and no task or driver holds a whole side.
     """
     user_blocks, product_blocks = (1 + side.count() // block_rows for side in (users, products))
+    return _best_products(users.select("id", "vec", F.lit(int(k)).cast("long").alias("k")), products, user_blocks, product_blocks, digits)
+
+
+def _best_products(users: DataFrame, products: DataFrame, user_blocks: int, product_blocks: int,
+                   digits: int | None = None) -> DataFrame:
+    """As ``top_k_by_score``, with each user's own ``k`` (at least 1) and given numbers of blocks."""
 
     def dealt(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        return side.select("id", "vec", F.pmod(F.xxhash64("id"), F.lit(own_blocks)).cast("int").alias(own),
+        return side.select("*", F.pmod(F.xxhash64("id"), F.lit(own_blocks)).cast("int").alias(own),
                            F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other))
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows or not right.num_rows:
             return result.empty_table()
-        return pa.concat_tables(_best_of_block(left, right, k, digits))
+        return pa.concat_tables(_best_of_block(left, right, digits))
 
     ids = {"user_vec": users.schema["id"].dataType, "product_vec": products.schema["id"].dataType}
-    schema = T.StructType([T.StructField(name, of) for name, of in ids.items()] + [T.StructField("score", T.DoubleType())])
+    schema = T.StructType([T.StructField(name, of) for name, of in ids.items()]
+                          + [T.StructField("score", T.DoubleType()), T.StructField("k", T.LongType())])
     result = to_arrow_schema(schema)
     best = (dealt(users, "user_block", user_blocks, "product_block", product_blocks).groupBy("user_block", "product_block")
-            .cogroup(dealt(products, "product_block", product_blocks, "user_block", user_blocks).groupBy("user_block", "product_block"))
+            .cogroup(dealt(products.select("id", "vec"), "product_block", product_blocks, "user_block", user_blocks)
+                     .groupBy("user_block", "product_block"))
             .applyInArrow(score, schema))
     order = Window.partitionBy("user_vec").orderBy(F.desc("score"), F.asc("product_vec"))
-    return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= F.lit(int(k)))
+    return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= F.col("k"))
             .select("user_vec", F.col("rank").cast("int"), "product_vec", "score"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -138,3 +140,20 @@ def test_audiences_equal_brute_force(spark, n, blocks):
         wanted |= {(f"p{p}", rank): (u, round(scores[p, u], 9)) for rank, u in enumerate(best, 1)}
     assert found == wanted and not any(p == "p19" for p, _ in found)
     assert find_audiences(users.limit(0), products, seen.limit(0), n).count() == 0
+
+
+def test_model_rankings_hold_as_many_products_as_each_user_wants(spark, monkeypatch):
+    monkeypatch.setattr(R, "SCORED_PRODUCTS", 50)
+    monkeypatch.setattr(R, "MODEL_PRODUCTS", 150)
+    rng = np.random.default_rng(3)
+    users, products = rng.integers(-3, 4, size=(40, 5)).astype(float), rng.integers(-3, 4, size=(400, 5)).astype(float)
+    factors = [spark.createDataFrame([(i, v) for i, v in enumerate(side.tolist())], "id int, features array<float>") for side in (users, products)]
+    model = SimpleNamespace(userFactors=factors[0], itemFactors=factors[1])
+    wanted = {u: 1 + u * 7 % 90 for u in range(40)} | {39: 500}
+    got = R.model_rankings(model, spark.createDataFrame([(1000 + u, k) for u, k in wanted.items()], "user_id long, k long"),
+                           spark.createDataFrame([(1000 + u, u) for u in range(40)], "user_id long, user_idx int"),
+                           spark.createDataFrame([(f"p{p:03d}", p) for p in range(400)], "product_id string, product_idx int"))
+    scores = users @ products.T
+    best = np.argsort(-scores, axis=1, kind="stable")
+    assert {(r.user_id, r.position): (r.product_id, r.score) for r in got.collect()} == {
+        (1000 + u, i + 1): (f"p{p:03d}", scores[u, p]) for u, k in wanted.items() for i, p in enumerate(best[u, :k])}
