@@ -27,7 +27,7 @@ class Settings:
     als_reg_param: float = 0.01
     als_alpha: float = 1.0
     als_seed: int = 42
-    als_user_blocks: int | None = None      # None: the session's shuffle partitions
+    als_user_blocks: int | None = None      # None: by the number of ratings
     als_item_blocks: int | None = None
     # frequent patterns
     min_support: float = 0.4

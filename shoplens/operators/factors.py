@@ -15,23 +15,30 @@ from pyspark.sql import functions as F
 from shoplens.config import DEFAULTS, Settings
 from shoplens.session import checkpoint_root
 
+# Every iteration sends each vector to all blocks of the other side that hold one of its
+# ratings, so few blocks mean little to shuffle.  There are more only where a block would
+# hold more ratings than this.
+USER_BLOCKS = 4
+PRODUCT_BLOCKS = 2
+BLOCK_RATINGS = 15_000_000
+
 
 def train_implicit_als(ratings: DataFrame, settings: Settings = DEFAULTS) -> ALSModel:
     """Fit ALS on ``user_idx, product_idx, rating``; raises on empty input.
 
-    The seed is fixed, and the blocks follow the session's shuffle partitions unless
+    The seed is fixed, and the blocks follow the number of ratings unless
     set, so that a refit under the same settings gives the same model,
     and lineage is cut every 10 iterations in the shared checkpoint folder.
     """
-    if ratings.isEmpty():
+    n_ratings = ratings.count()
+    if n_ratings == 0:
         raise ValueError("cannot train the factor model: there are no interactions")
     checkpoint_root(ratings.sparkSession)
-    blocks = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     als = ALS(rank=settings.als_rank, maxIter=settings.als_iterations, regParam=settings.als_reg_param,
               alpha=settings.als_alpha, implicitPrefs=True, nonnegative=False,
               userCol="user_idx", itemCol="product_idx", ratingCol="rating",
-              seed=settings.als_seed, numUserBlocks=settings.als_user_blocks or blocks,
-              numItemBlocks=settings.als_item_blocks or blocks, checkpointInterval=10,
+              seed=settings.als_seed, numUserBlocks=settings.als_user_blocks or max(USER_BLOCKS, n_ratings // BLOCK_RATINGS),
+              numItemBlocks=settings.als_item_blocks or max(PRODUCT_BLOCKS, n_ratings // BLOCK_RATINGS), checkpointInterval=10,
               coldStartStrategy="drop")
     return als.fit(ratings)
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.config import Settings
+from shoplens.operators import factors
 from shoplens.operators import ranking as R
 from shoplens.plans.model_run import FactorBundle, train_bundle
 from shoplens.plans.rebuild import SavedRun, rebuild
@@ -190,3 +191,17 @@ def test_requests_under_exclude_seen(spark, planted_bundle):
     assert rows[2][0] != "G1P1" and all((1101, p) not in seen for p in rows[2])
     assert rows[3][0] == "G1P2" and len(rows[3]) == 3
     assert 4 not in rows
+
+
+def test_factor_blocks_follow_the_ratings(spark, planted_bundle, monkeypatch):
+    v, _ = planted_bundle
+    blocks = lambda: [side.rdd.getNumPartitions() for b in [train_bundle(v, Settings(als_rank=2, als_iterations=1)).model]
+                      for side in (b.userFactors, b.itemFactors)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", 30)
+        assert blocks() == [factors.USER_BLOCKS, factors.PRODUCT_BLOCKS]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    monkeypatch.setattr(factors, "BLOCK_RATINGS", 10)
+    assert blocks() == [8, 8]
