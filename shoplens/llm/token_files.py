@@ -30,6 +30,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,12 +40,14 @@ BLOCK = 128
 HEAD = 6
 PACKED_SHARE = 0.9
 SHARD_DOCUMENTS = 512
-CACHED = 800_000        # chunks of the newer half of a worker's cache
+CACHED = 1_000_000      # words that a worker keeps
+ENCODED_BYTES = 16_000_000      # of texts looked up at once
 
 # What the tokenizer splits off before it merges, as far as it is plain: words, marks and
-# single line ends.  Chunks with anything else go through the library's whole encoding.
-WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:;=?@\[-`{-~]*)")         # a word, perhaps with marks after it
-PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]+|[!-&(-/:;=?@\[-`{-~]+|\n(?=\S)")
+# single line ends.  Words with anything else go through the library's whole encoding.
+LETTERS, MARKS = "A-Za-zÀ-ÖØ-öø-ɏ", r"!-&(-/:;=?@\[-`{-~"
+PLAIN = re.compile(rf"[{LETTERS}]+|[{MARKS}]+|\n(?=\S)")
+MARKED = rf"(?s)^(?P<word>[^<]*[{LETTERS}0-9])(?P<marks>[{MARKS}]+)$"      # marks after a word are merged by themselves
 
 SHARDS = ("part int, shard int, n_ids long, first_doc long, doc_ids array<long>, doc_ids_count array<int>, "
           "block_starts array<int>, blocks binary")
@@ -111,7 +114,7 @@ def _byte_marks() -> dict[int, int]:
 
 
 class Encoder:
-    """Encodes texts with a tokenizer file, reusing the ids of recurring chunks.
+    """Encodes texts with a tokenizer file, reusing the ids of recurring words.
 
     A byte-level tokenizer never merges across a single space between two visible
     characters, so texts are cut there; any other text or tokenizer is encoded whole.
@@ -126,9 +129,10 @@ class Encoder:
         self.cuts = (layout["normalizer"] is None and (layout["pre_tokenizer"] or {}).get("type") == "ByteLevel"
                      and not any(" " in t["content"] or "<" not in t["content"] or t["lstrip"] or t["rstrip"]
                                  for t in layout["added_tokens"]))
-        # recently used chunks, and those before them; a full cache gives up the older half
-        self.known: dict[str, bytes | None] = {}
-        self.older: dict[str, bytes | None] = {}
+        # words, their ids as they stand after a space, and when each was last used
+        self.words = pa.array([], pa.large_string())
+        self.ids = pa.array([], pa.large_binary())
+        self.used, self.turn = np.empty(0, np.int32), 0
         self.pieces: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
@@ -145,55 +149,71 @@ class Encoder:
     def _piece(self, piece: str) -> bytes:
         found = self.pieces.get(piece)
         if found is None:
-            if len(self.pieces) >= CACHED:
+            if len(self.pieces) >= CACHED // 10:
                 self.pieces.clear()
             found = self.pieces[piece] = self._merge(piece)
         return found
 
-    def _learn(self, chunks: list[str]) -> None:
-        """Encode new chunks, each as it stands after a space."""
-        piece, known, rest = self._piece, self.known, []
-        for chunk in chunks:
-            if plain := WORD.fullmatch(chunk):
-                word, marks = plain.groups()
-                if word not in known:
-                    known[word] = self._merge(" " + word)
-                if marks:
-                    known[chunk] = known[word] + piece(marks)
-                continue
-            pieces = PLAIN.findall(chunk)
-            if pieces and pieces[0][0] != "\n" and "".join(pieces) == chunk:
-                pieces[0] = " " + pieces[0]
-                self.known[chunk] = b"".join(map(piece, pieces))
-            elif not chunk or chunk[0].isspace() or chunk[-1].isspace():
-                self.known[chunk] = None                    # a run of white space: no cut here
+    def _learn(self, words: list[str]) -> list[bytes | None]:
+        """The ids of each word after a space; None for a run of white space, which can't be cut."""
+        out, rest = [], []
+        for word in words:
+            pieces = PLAIN.findall(word)
+            if len(pieces) == 1 and pieces[0] == word:
+                out.append(self._merge(" " + word))
+            elif pieces and pieces[0][0] != "\n" and "".join(pieces) == word:
+                out.append(b"".join(map(self._piece, [" " + pieces[0], *pieces[1:]])))
             else:
-                rest.append(chunk)
-        self.known.update(zip(rest, self._whole([f" {c}" for c in rest])))
+                if word and not word[0].isspace() and not word[-1].isspace():
+                    rest.append(len(out))
+                out.append(None)
+        for at, ids in zip(rest, self._whole([" " + words[at] for at in rest])):
+            out[at] = ids
+        return out
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, new ones learned; the words unused for longest are given up."""
+        self.turn += 1
+        if len(self.words) > CACHED:
+            recent = pa.array(np.argpartition(-self.used, CACHED // 2)[:CACHED // 2])
+            self.words, self.ids, self.used = self.words.take(recent), self.ids.take(recent), self.used[recent]
+        at = pc.index_in(words, value_set=self.words)
+        new = words.filter(at.is_null())
+        places = at.fill_null(-1).to_numpy(zero_copy_only=False).copy()
+        self.used[places[places >= 0]] = self.turn
+        places[places < 0] = np.arange(len(self.words), len(self.words) + len(new))
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids = pa.concat_arrays([self.ids, pa.array(self._learn(new.to_pylist()), pa.large_binary())])
+        self.used = np.append(self.used, np.full(len(new), self.turn, np.int32))
+        return self.ids.take(pa.array(places))
+
+    def _chunk_ids(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks: those of the word and of the marks after it."""
+        parts = pc.extract_regex(chunks, MARKED)
+        words = pc.coalesce(pc.struct_field(parts, "word"), chunks).dictionary_encode()
+        marks = pc.fill_null(pc.struct_field(parts, "marks"), "").dictionary_encode()
+        mark_ids = pa.array([self._piece(m) if m else b"" for m in marks.dictionary.to_pylist()], pa.large_binary())
+        return pc.binary_join_element_wise(self._word_ids(words.dictionary).take(words.indices), mark_ids.take(marks.indices),
+                                           pa.scalar(b"", pa.large_binary()))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
-        if not self.cuts:
+        if not self.cuts or not texts:
             return self._whole(texts)
-        firsts, rests = [], []
-        for text in texts:
-            first, *rest = text.split(" ")
-            firsts.append(first)
-            rests.append(rest)
-        used = set().union(*rests)
-        new = [c for c in used if c not in self.known]
-        if len(self.known) + len(new) > CACHED:
-            self.known, self.older, new = {}, self.known, [*used]
-        older = self.older
-        self.known.update((c, older[c]) for c in new if c in older)
-        new = [c for c in new if c not in older]
-        if new:
-            self._learn(new)
+        cut = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        chunks = cut.values.dictionary_encode()
+        found = self._chunk_ids(chunks.dictionary).take(chunks.indices)
+        # where each text's chunks start, each chunk's ids, and the uncut runs before each chunk
+        places = cut.offsets.to_numpy()
+        starts, ids = np.frombuffer(found.buffers()[1], np.int64), memoryview(found.buffers()[2] or b"")
+        runs = np.append(0, np.cumsum(found.is_null().to_numpy(zero_copy_only=False)))
+        second, end = places[:-1] + 1, places[1:]
+        uncut = runs[end] > runs[second]
+        firsts = [text.partition(" ")[0] for text in texts]
         out = []
-        for text, first, ids, rest in zip(texts, firsts, self._whole(firsts), rests):
-            found = [*map(self.known.__getitem__, rest)]
-            # a chunk without ids has white space at an end: the run around it must stay whole
-            out += self._whole([text]) if None in found or rest and (not first or first[-1].isspace()) else [ids + b"".join(found)]
+        for text, first, first_ids, n, run, a, b in zip(texts, firsts, self._whole(firsts), end - second, uncut, starts[second], starts[end]):
+            # white space at an end of a chunk: the run around it must stay whole
+            out += self._whole([text]) if run or n and (not first or first[-1].isspace()) else [first_ids + ids[a:b]]
         return out
 
 
@@ -209,10 +229,13 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, path: str, end_
         part, shard = TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
+            size = batch.nbytes // max(1, batch.num_rows) + 1
+            at_once = SHARD_DOCUMENTS * max(1, ENCODED_BYTES // (size * SHARD_DOCUMENTS))
             for at in range(0, batch.num_rows, SHARD_DOCUMENTS):
+                if at % at_once == 0:
+                    ahead = encoder.encode([t or "" for t in batch.column("text").slice(at, at_once).to_pylist()])
                 doc_ids = batch.column("doc_id").slice(at, SHARD_DOCUMENTS).to_pylist()
-                texts = [t or "" for t in batch.column("text").slice(at, SHARD_DOCUMENTS).to_pylist()]
-                encoded = [ids + end for ids in encoder.encode(texts)]
+                encoded = [ids + end for ids in ahead[at % at_once:at % at_once + SHARD_DOCUMENTS]]
                 ids = np.frombuffer(b"".join(encoded), "<u4")
                 starts, blocks = pack(ids)
                 yield pa.RecordBatch.from_pydict({

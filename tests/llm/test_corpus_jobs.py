@@ -65,6 +65,20 @@ def test_token_files_round_trip(spark):
     assert token_files.read_token_files(spark, empty).count() == 0
 
 
+def test_encoder_keeps_few_words_and_right_ids(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(token_files, "CACHED", 40)
+    file, rng = vocabulary("byte_bpe_50k.json"), random.Random(7)
+    library, encoder = Tokenizer.from_file(file), token_files.Encoder(file)
+    parts = ["a", "Bé", "word", " ", " ", "\n", ",", ".", "'s", "12", "<|endoftext|>", "<", "\t", "名", "-", "²"]
+    for _ in range(30):
+        texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(20)]
+        want = [library.encode(t, add_special_tokens=False).ids for t in texts]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == want
+        assert len(encoder.words) <= 40 + len({c for t in texts for c in t.split(" ")})
+
+
 @pytest.mark.parametrize("ids", [[], [5], [7] * 300, [2 ** 32 - 1, 0, 7], [*range(1000)], [1] * 200 + [2 ** 31]])
 def test_packed_blocks_round_trip(ids):
     ids = np.array(ids, np.uint32)
