@@ -84,6 +84,21 @@ def test_stream_pairs_and_lists(spark):
         sorted((r.product_id, list(r.sims)) for r in want.collect())
 
 
+def test_neighbour_lists_add_up_only_pairs_that_can_pass(spark, monkeypatch):
+    added, counts = [], L.InteractionState.cooccurrence_counts
+
+    def kept(*args, **kwargs):
+        found = counts(*args, **kwargs)
+        added.append({(r.product_a, r.product_b) for r in found.collect()})
+        return found
+
+    monkeypatch.setattr(L.InteractionState, "cooccurrence_counts", kept)
+    lists, _ = _twice(spark, lambda l, s, c: L.stream_neighbour_lists(spark, l, s, c, support=0.3))
+    # more than three of the eleven views are needed: A and B have four each, C has three
+    assert added[-1] == {("A", "B")}
+    assert {r.product_id: list(r.sims) for r in lists.collect()} == {"A": ["B"], "B": ["A"]}
+
+
 # made-up files of three days; the last day completes pairs with earlier views
 DAYS = [(f"trk/events.{i}.tsv", hours, lines) for i, (hours, lines) in enumerate([
     (0, [_line(1, 1, "A"), _line(2, 1, "B"), _line(3, 2, "A")]), (2, [_line(4, 2, "B"), _line(5, 1, "B")]),
