@@ -65,7 +65,7 @@ class EventStore:
             return self.spark.createDataFrame([], schema)
 
     def _write(self, df: DataFrame, table: str, batch: str, *partition_cols: str) -> None:
-        df.write.partitionBy(*partition_cols).parquet(f"{self.root}/{table}/batch={batch}")
+        df.write.partitionBy(*partition_cols).parquet(f"{self.root}/{table}/batch={batch}", compression="zstd")
 
     # writes
     def new_batch(self) -> str:

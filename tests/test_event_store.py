@@ -165,3 +165,11 @@ def test_itemset_lines_keep_their_order_over_many_files(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
     sizes = [line.count(",") for line in lines]
     assert len(lines) == 80 and sizes == sorted(sizes)
+
+
+def test_stored_batches_are_compressed_well(spark):
+    store = EventStore(spark, f"{new_work_dir(spark, 'shop')}/store")
+    batch = ingest_tracking_lines(store, log(spark, "a", view_line("1", "7", "A")))
+    for table in ("archive", "events"):
+        files = spark.read.option("recursiveFileLookup", "true").parquet(f"{store.root}/{table}/batch={batch}").inputFiles()
+        assert files and all(name.endswith(".zstd.parquet") for name in files)
