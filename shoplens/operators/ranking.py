@@ -147,12 +147,13 @@ def answer_requests(requests: DataFrame, history: DataFrame, ranking: DataFrame)
 # --- factor-model rankings -------------------------------------------------
 
 def model_rankings(model: ALSModel, wanted: DataFrame, user_dictionary: DataFrame,
-                   product_dictionary: DataFrame) -> DataFrame:
+                   product_dictionary: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """Per-user ranking prefixes from a factor model: ``user_id, position, product_id, score``.
 
     ``wanted`` holds ``user_id`` and ``k``, the number of top products each user
     needs.  All users are scored in one pass, each keeping its own k products, so one
-    user's large k does not raise the cost of every other user.
+    user's large k does not raise the cost of every other user.  With ``seen`` interactions
+    the user's own products are left out of the k before they get their positions.
     """
     ks = wanted.groupBy("user_id").agg(F.max("k").alias("k")).join(user_dictionary, "user_id")
     users = stored(model.userFactors.join(ks, F.col("id") == F.col("user_idx"))
@@ -161,7 +162,7 @@ def model_rankings(model: ALSModel, wanted: DataFrame, user_dictionary: DataFram
                       .select(F.col("product_id").alias("id"), F.col("features").alias("vec")), "product-vectors")
     n_users = users.count()
     user_blocks = max(1 + n_users // MODEL_USERS, min(MODEL_BLOCKS, 1 + n_users // SCORED_USERS))
-    return (_best_products(users, products, user_blocks, 1 + products.count() // MODEL_PRODUCTS)
+    return (_best_products(users, products, user_blocks, 1 + products.count() // MODEL_PRODUCTS, seen=seen)
             .select(F.col("user_vec").alias("user_id"), F.col("rank").cast("long").alias("position"),
                     F.col("product_vec").alias("product_id"), "score"))
 
@@ -173,10 +174,11 @@ def recommend_all(model: ALSModel, history: DataFrame, interactions: DataFrame,
     if rule not in HISTORY_RULES:
         raise ValueError(f"unknown history rule {rule!r}; use one of {HISTORY_RULES}")
     wanted = history.select("user_id", (F.col("n_products") + F.lit(int(n))).alias("k"))
-    ranking = model_rankings(model, wanted, user_dictionary, product_dictionary)
-    if rule == "skip_top":
-        return skip_history(history, ranking, n)
-    return exclude_seen_top_n(history, interactions, ranking, n)
+    skip = F.col("n_products") if rule == "skip_top" else F.lit(0)
+    ranking = model_rankings(model, wanted, user_dictionary, product_dictionary,
+                             interactions if rule == "exclude_seen" else None)
+    return (ranking.join(history, "user_id").where((F.col("position") > skip) & (F.col("position") <= skip + F.lit(int(n))))
+            .select("user_id", (F.col("position") - skip).cast("int").alias("rank"), "product_id", "score"))
 
 
 def recommend_for_requests(model: ALSModel, requests: DataFrame, history: DataFrame,
@@ -189,24 +191,25 @@ def recommend_for_requests(model: ALSModel, requests: DataFrame, history: DataFr
     """
     if rule not in HISTORY_RULES:
         raise ValueError(f"unknown history rule {rule!r}; use one of {HISTORY_RULES}")
+    if rule == "exclude_seen" and interactions is None:
+        raise ValueError("the exclude_seen rule needs the interactions")
+    same_id = Window.partitionBy("request_id")
+    n_current = F.size(F.coalesce("current_items", F.array().cast("array<string>")))
     known = (requests.where(F.col("user_id").isNotNull() & F.col("n").isNotNull() & (F.col("n") >= 1))
+             .select("request_id", "user_id", "n", (F.col("n").cast("long") + n_current).alias("_last"),
+                     F.when(F.col("request_id").isNotNull(), F.flatten(F.collect_list("current_items").over(same_id))).alias("_current"))
              .join(history, "user_id"))
-    wanted = known.select("user_id", (F.col("n_products") + F.col("n")
-                                      + F.size(F.coalesce("current_items", F.array().cast("array<string>")))).alias("k"))
-    ranking = model_rankings(model, wanted, user_dictionary, product_dictionary)
-    if rule == "skip_top":
-        return _answer(known, ranking, F.col("n_products").cast("long"))
-    if interactions is None:
-        raise ValueError("the exclude_seen rule needs the interactions")
-    unseen = ranking.join(interactions.select("user_id", "product_id"), ["user_id", "product_id"], "left_anti")
-    n_current = F.size(F.coalesce("current_items", F.array().cast("array<string>"))).cast("long")
-    # by position as well, so that one user's many requests are spread
-    candidates = known.select("request_id", "user_id", "n", F.explode(_positions(
-        F.lit(1).cast("long"), F.col("n_products") + F.col("n").cast("long") + n_current)).alias("position"))
-    matched = candidates.join(unseen, ["user_id", "position"])
-    kept = matched.join(_current_items(known), ["request_id", "product_id"], "left_anti")
-    return _first_n(kept, "request_id", F.col("n")).select(
-        "request_id", "rank", "product_id", F.col("score").cast("double").alias("score"))
+    users = known.groupBy("user_id").agg(F.max("n_products").alias("_h"), F.max("_last").alias("_last"))
+    ranking = model_rankings(model, users.select("user_id", (F.col("_h") + F.col("_last")).alias("k")), user_dictionary,
+                             product_dictionary, interactions if rule == "exclude_seen" else None)
+    skip = F.col("_h") if rule == "skip_top" else F.lit(0)
+    # One short list per user, after the skip, goes to the user's requests.
+    lists = (ranking.join(users, "user_id").where((F.col("position") > skip) & (F.col("position") <= skip + F.col("_last")))
+             .groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("position", "product_id", "score"))).alias("_list")))
+    first = F.slice("_list", F.lit(1), F.least("_last", F.size("_list")).cast("int"))
+    kept = known.join(lists, "user_id").select("request_id", "n", F.inline(F.filter(
+        first, lambda p: ~F.coalesce(F.array_contains("_current", p["product_id"]), F.lit(False)))))
+    return _first_n(kept, "request_id", F.col("n")).select("request_id", "rank", "product_id", "score")
 
 
 # --- fixed factor vectors ---------------------------------------------------
@@ -264,8 +267,11 @@ def top_k_by_score(users: DataFrame, products: DataFrame, k: int = 3, digits: in
 
 
 def _best_products(users: DataFrame, products: DataFrame, user_blocks: int, product_blocks: int,
-                   digits: int | None = None) -> DataFrame:
-    """As ``top_k_by_score``, with each user's own ``k`` (at least 1) and given numbers of blocks."""
+                   digits: int | None = None, seen: DataFrame | None = None) -> DataFrame:
+    """As ``top_k_by_score``, with each user's own ``k`` (at least 1) and given numbers of blocks.
+
+    Products that the user has ``seen`` don't count for the rank.
+    """
 
     def dealt(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
         return side.select("*", F.pmod(F.xxhash64("id"), F.lit(own_blocks)).cast("int").alias(own),
@@ -284,6 +290,9 @@ def _best_products(users: DataFrame, products: DataFrame, user_blocks: int, prod
             .cogroup(dealt(products.select("id", "vec"), "product_block", product_blocks, "user_block", user_blocks)
                      .groupBy("user_block", "product_block"))
             .applyInArrow(score, schema))
+    if seen is not None:
+        best = best.join(seen.select(F.col("user_id").alias("user_vec"), F.col("product_id").alias("product_vec")),
+                         ["user_vec", "product_vec"], "left_anti")
     order = Window.partitionBy("user_vec").orderBy(F.desc("score"), F.asc("product_vec"))
     return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= F.col("k"))
             .select("user_vec", F.col("rank").cast("int"), "product_vec", "score"))

@@ -205,3 +205,27 @@ def test_factor_blocks_follow_the_ratings(spark, planted_bundle, monkeypatch):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     monkeypatch.setattr(factors, "BLOCK_RATINGS", 10)
     assert blocks() == [8, 8]
+
+
+def test_requests_get_one_list_per_user(spark, planted_bundle):
+    """Ranked products aren't dealt out by position, and requests that share an id share their current items."""
+    v, b = planted_bundle
+    requests = spark.createDataFrame(
+        [(1, 1000, 2, ["G0P0"]), (1, 1000, 2, None), (2, 1000, 9, ["G1P0", None]), (3, 1101, 1, []), (None, 1101, 1, None)],
+        "request_id bigint, user_id bigint, n int, current_items array<string>")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        for rule in R.HISTORY_RULES:
+            got = R.recommend_for_requests(b.model, requests, b.history, b.user_dictionary, b.product_dictionary, rule, v)
+            plan = got._jdf.queryExecution().executedPlan().toString()
+            dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+            assert dealt and not [line for line in dealt if "position" in line]
+            found = {}
+            for r in got.orderBy("request_id", "rank").collect():
+                found.setdefault(r.request_id, []).append(r.product_id)
+            assert set(found) == {None, 1, 2, 3} and len(found[1]) == 2 and "G0P0" not in found[1]
+            assert "G1P0" not in found[2] and len(found[2]) == 5
+            assert found[3] == found[None]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
