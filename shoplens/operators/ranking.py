@@ -270,7 +270,8 @@ def _best_products(users: DataFrame, products: DataFrame, user_blocks: int, prod
                    digits: int | None = None, seen: DataFrame | None = None) -> DataFrame:
     """As ``top_k_by_score``, with each user's own ``k`` (at least 1) and given numbers of blocks.
 
-    Products that the user has ``seen`` don't count for the rank.
+    Products that the user has ``seen`` don't count for the rank.  They are joined by ``merge``:
+    while the views' files are small, a broadcast join would gather all views in the driver.
     """
 
     def dealt(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
@@ -291,7 +292,7 @@ def _best_products(users: DataFrame, products: DataFrame, user_blocks: int, prod
                      .groupBy("user_block", "product_block"))
             .applyInArrow(score, schema))
     if seen is not None:
-        best = best.join(seen.select(F.col("user_id").alias("user_vec"), F.col("product_id").alias("product_vec")),
+        best = best.join(seen.select(F.col("user_id").alias("user_vec"), F.col("product_id").alias("product_vec")).hint("merge"),
                          ["user_vec", "product_vec"], "left_anti")
     order = Window.partitionBy("user_vec").orderBy(F.desc("score"), F.asc("product_vec"))
     return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= F.col("k"))

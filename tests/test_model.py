@@ -229,3 +229,16 @@ def test_requests_get_one_list_per_user(spark, planted_bundle):
             assert found[3] == found[None]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_views_are_not_gathered_in_the_driver(spark, planted_bundle):
+    """Leaving out seen products doesn't broadcast the views, however few they are."""
+    v, b = planted_bundle
+    requests = spark.createDataFrame([(1, 1000, 1, ["G0P1"])], "request_id bigint, user_id bigint, n int, current_items array<string>")
+    tables = b.history, b.user_dictionary, b.product_dictionary
+    for result in (R.recommend_for_requests(b.model, requests, *tables, "exclude_seen", v),
+                   R.recommend_all(b.model, b.history, v, *tables[1:], 1, "exclude_seen")):
+        assert result.count() > 0
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        leaving_out = [line for line in plan.splitlines() if "LeftAnti" in line]
+        assert leaving_out and all("SortMergeJoin" in line for line in leaving_out)
